@@ -28,10 +28,28 @@ def zero_if_null(column: Column | str) -> Column:
     return F.coalesce(c, F.lit(0.0))
 
 
-def sum0(column: Column | str) -> Column:
-    """Sum that is 0.0, not NULL, over no rows or only NULLs."""
+# Lengths are summed exactly as decimals: each double becomes the decimal it
+# was read from (Spark converts through the shortest decimal text), the sum is
+# exact, and the one rounding back to double happens at the end.  So totals
+# do not depend on row order or partitioning, at any scale.
+EXACT_SUM_TYPE = "decimal(38,9)"
+
+
+def exact_sum(column: Column | str) -> Column:
+    """Exact decimal sum (NULL over no rows); re-aggregate it with :func:`exact_sum` too."""
     c = F.col(column) if isinstance(column, str) else column
-    return F.coalesce(F.sum(c), F.lit(0.0))
+    return F.sum(c.cast(EXACT_SUM_TYPE))
+
+
+def as_length(column: Column | str) -> Column:
+    """An exact (decimal) sum as a double length."""
+    c = F.col(column) if isinstance(column, str) else column
+    return c.cast("double")
+
+
+def sum0(column: Column | str) -> Column:
+    """Exact sum as a double that is 0.0, not NULL, over no rows or only NULLs."""
+    return F.coalesce(as_length(exact_sum(column)), F.lit(0.0))
 
 
 def percent_of(part: Column, whole: Column) -> Column:

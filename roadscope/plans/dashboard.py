@@ -15,7 +15,7 @@ from roadscope.operators.numbering import number_rows
 from roadscope.operators.selection import Selection, filter_segments
 from roadscope.schema import AREA_COLUMNS, CONDITION_COLUMNS, LANDED_COLUMNS
 from roadscope.session import fresh_output_folder
-from roadscope.sources.inventory import read_table, require_rows, typed_inventory
+from roadscope.sources.inventory import TYPED_INVENTORY_SQL, read_table, require_rows, typed_inventory
 from roadscope.sources.workbooks import write_workbook_parts
 
 # Sheet and file names of the two workbooks the dashboard offers for download.
@@ -165,3 +165,158 @@ __all__ = [
     "summary_tab",
     "village_summary_export",
 ]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above
+# with nothing selected and the default prices.  Tests compare each job with it.
+
+_INV = "inv AS (" + TYPED_INVENTORY_SQL + ")"
+
+_FIGURES_BODY = """
+f AS (SELECT *, coalesce(total_m, 0) AS t0, coalesce(good_m, 0) AS g0, coalesce(light_m, 0) AS l0,
+             coalesce(moderate_m, 0) AS m0, coalesce(severe_m, 0) AS s0 FROM sel),
+a AS (SELECT CAST(count(*) FILTER (WHERE upper(pavement) IS DISTINCT FROM 'TIDAK ADA') AS BIGINT) AS segment_count,
+             coalesce(CAST(sum(CAST(t0 AS DECIMAL(38,9))) AS DOUBLE), 0) AS total_m, coalesce(CAST(sum(CAST(g0 AS DECIMAL(38,9))) AS DOUBLE), 0) AS good_m, coalesce(CAST(sum(CAST(l0 AS DECIMAL(38,9))) AS DOUBLE), 0) AS light_m,
+             coalesce(CAST(sum(CAST(m0 AS DECIMAL(38,9))) AS DOUBLE), 0) AS moderate_m, coalesce(CAST(sum(CAST(s0 AS DECIMAL(38,9))) AS DOUBLE), 0) AS severe_m FROM f),
+w AS (SELECT row_id, regency, district, village, segment_name, s0 FROM f ORDER BY s0 DESC, row_id LIMIT 1),
+fig AS (
+SELECT segment_count, total_m, good_m, light_m, moderate_m, severe_m,
+       light_m + moderate_m + severe_m AS damaged_m,
+       CASE WHEN total_m = 0 THEN 0.0 ELSE good_m / total_m * 100 END AS good_pct,
+       CASE WHEN total_m = 0 THEN 0.0 ELSE light_m / total_m * 100 END AS light_pct,
+       CASE WHEN total_m = 0 THEN 0.0 ELSE moderate_m / total_m * 100 END AS moderate_pct,
+       CASE WHEN total_m = 0 THEN 0.0 ELSE severe_m / total_m * 100 END AS severe_pct,
+       CASE WHEN total_m = 0 THEN 0.0 ELSE (light_m + moderate_m + severe_m) / total_m * 100 END AS damaged_pct,
+       w.row_id AS worst_row_id,
+       CASE WHEN w.row_id IS NOT NULL THEN concat_ws(' - ', coalesce(w.regency, '0'), coalesce(w.district, '0'),
+            coalesce(w.village, '0')) END AS worst_location,
+       CASE WHEN w.row_id IS NOT NULL THEN coalesce(w.segment_name, '0') END AS worst_segment_name,
+       w.s0 AS worst_severe_m
+FROM a LEFT JOIN w ON true)
+"""
+
+SUMMARY_TAB_SQL = "WITH " + _INV + ", sel AS (SELECT * FROM inv)," + _FIGURES_BODY + "SELECT * FROM fig"
+
+SUMMARY_CARDS_SQL = (
+    "WITH "
+    + _INV
+    + ", sel AS (SELECT * FROM inv),"
+    + _FIGURES_BODY
+    + """
+SELECT format('{:,}', segment_count) AS segments,
+       format('{:,}', CAST(trunc(total_m) AS BIGINT)) || ' m' AS total,
+       format('{:,}', CAST(trunc(good_m) AS BIGINT)) || ' m (' || printf('%.1f', good_pct) || '%)' AS good,
+       format('{:,}', CAST(trunc(light_m) AS BIGINT)) || ' m (' || printf('%.1f', light_pct) || '%)' AS light,
+       format('{:,}', CAST(trunc(moderate_m) AS BIGINT)) || ' m (' || printf('%.1f', moderate_pct) || '%)' AS moderate,
+       format('{:,}', CAST(trunc(severe_m) AS BIGINT)) || ' m (' || printf('%.1f', severe_pct) || '%)' AS severe,
+       format('{:,}', CAST(trunc(damaged_m) AS BIGINT)) || ' m (' || printf('%.1f', damaged_pct) || '%)' AS damaged,
+       worst_location, worst_segment_name,
+       CASE WHEN worst_row_id IS NOT NULL THEN format('{:,}', CAST(trunc(worst_severe_m) AS BIGINT)) || ' m' END AS worst_severe
+FROM fig"""
+)
+
+DASHBOARD_RUN_SQL = SUMMARY_TAB_SQL
+
+VILLAGE_SUMMARY_EXPORT_SQL = (
+    "WITH "
+    + _INV
+    + """,
+g AS (SELECT coalesce(regency, '0') AS regency, coalesce(district, '0') AS district, coalesce(village, '0') AS village,
+             CAST(sum(CAST(coalesce(good_m, 0) AS DECIMAL(38,9))) AS DOUBLE) AS good_m, CAST(sum(CAST(coalesce(light_m, 0) AS DECIMAL(38,9))) AS DOUBLE) AS light_m,
+             CAST(sum(CAST(coalesce(moderate_m, 0) AS DECIMAL(38,9))) AS DOUBLE) AS moderate_m, CAST(sum(CAST(coalesce(severe_m, 0) AS DECIMAL(38,9))) AS DOUBLE) AS severe_m, false AS is_total
+      FROM inv GROUP BY 1, 2, 3)
+SELECT * FROM g
+UNION ALL
+SELECT 'TOTAL', '', '', coalesce(CAST(sum(CAST(good_m AS DECIMAL(38,9))) AS DOUBLE), 0), coalesce(CAST(sum(CAST(light_m AS DECIMAL(38,9))) AS DOUBLE), 0), coalesce(CAST(sum(CAST(moderate_m AS DECIMAL(38,9))) AS DOUBLE), 0),
+       coalesce(CAST(sum(CAST(severe_m AS DECIMAL(38,9))) AS DOUBLE), 0), true FROM g"""
+)
+
+_CHART_TAIL = """
+l AS (UNPIVOT g ON good_m, light_m, moderate_m, severe_m INTO NAME condition_name VALUE length_m),
+t AS (SELECT CAST(sum(CAST(length_m AS DECIMAL(38,9))) AS DOUBLE) AS total FROM l)
+SELECT {keys}, condition_name, length_m,
+       CASE WHEN total = 0 THEN NULL ELSE length_m / total * 100 END AS share_pct
+FROM l CROSS JOIN t"""
+
+DRILLDOWN_CHART_SQL = (
+    "WITH "
+    + _INV
+    + """,
+g AS (SELECT 'regency' AS area_level, regency AS group_value, coalesce(CAST(sum(CAST(good_m AS DECIMAL(38,9))) AS DOUBLE), 0) AS good_m,
+             coalesce(CAST(sum(CAST(light_m AS DECIMAL(38,9))) AS DOUBLE), 0) AS light_m, coalesce(CAST(sum(CAST(moderate_m AS DECIMAL(38,9))) AS DOUBLE), 0) AS moderate_m,
+             coalesce(CAST(sum(CAST(severe_m AS DECIMAL(38,9))) AS DOUBLE), 0) AS severe_m
+      FROM inv WHERE regency IS NOT NULL GROUP BY regency),"""
+    + _CHART_TAIL.replace("{keys}", "area_level, group_value")
+)
+
+PAVEMENT_CHART_SQL = (
+    "WITH "
+    + _INV
+    + """,
+g AS (SELECT coalesce(pavement, '0') AS pavement, CAST(sum(CAST(coalesce(good_m, 0) AS DECIMAL(38,9))) AS DOUBLE) AS good_m,
+             CAST(sum(CAST(coalesce(light_m, 0) AS DECIMAL(38,9))) AS DOUBLE) AS light_m, CAST(sum(CAST(coalesce(moderate_m, 0) AS DECIMAL(38,9))) AS DOUBLE) AS moderate_m,
+             CAST(sum(CAST(coalesce(severe_m, 0) AS DECIMAL(38,9))) AS DOUBLE) AS severe_m
+      FROM inv GROUP BY 1),"""
+    + _CHART_TAIL.replace("{keys}", "pavement")
+)
+
+_DEFAULT_PRICES_SQL = "(VALUES ('asphalt', 350000), ('concrete', 850000), ('paving', 160000)) AS p(material, price_per_m)"
+_CONDITIONS_SQL = "(VALUES ('light'), ('moderate'), ('severe')) AS c(condition_name)"
+
+REPAIR_COST_TAB_SQL = (
+    "WITH "
+    + _INV
+    + """,
+s AS (SELECT coalesce(CAST(sum(CAST(light_m AS DECIMAL(38,9))) AS DOUBLE), 0) AS light, coalesce(CAST(sum(CAST(moderate_m AS DECIMAL(38,9))) AS DOUBLE), 0) AS moderate,
+             coalesce(CAST(sum(CAST(severe_m AS DECIMAL(38,9))) AS DOUBLE), 0) AS severe FROM inv)
+SELECT condition_name, material,
+       CASE condition_name WHEN 'light' THEN light WHEN 'moderate' THEN moderate ELSE severe END AS length_m,
+       CAST(price_per_m AS BIGINT) AS price_per_m,
+       CAST(trunc((CASE condition_name WHEN 'light' THEN light WHEN 'moderate' THEN moderate ELSE severe END)
+                  * price_per_m) AS BIGINT) AS cost_idr
+FROM s CROSS JOIN """
+    + _CONDITIONS_SQL
+    + " CROSS JOIN "
+    + _DEFAULT_PRICES_SQL
+)
+
+MAP_FEATURES_SQL_BODY = """
+pop AS (SELECT file_name FROM workbook_files WHERE list_contains(headers, 'TOTAL PANJANG JALAN (meter)')),
+feat AS (
+SELECT regency, row_id, village, segment_name, pavement,
+       CASE WHEN file_name IN (SELECT file_name FROM pop) THEN popup_length_m ELSE total_m END AS length_m,
+       start_lat, start_lng, end_lat, end_lng,
+       [[start_lng, start_lat], [end_lng, end_lat]] AS geometry,
+       'https://www.google.com/maps/dir/' || CAST(start_lat AS VARCHAR) || ',' || CAST(start_lng AS VARCHAR)
+         || '/' || CAST(end_lat AS VARCHAR) || ',' || CAST(end_lng AS VARCHAR) AS directions_url
+FROM inv
+WHERE start_lat IS NOT NULL AND start_lng IS NOT NULL AND end_lat IS NOT NULL AND end_lng IS NOT NULL)
+"""
+
+MAP_TAB_SQL = (
+    "WITH "
+    + _INV
+    + ","
+    + MAP_FEATURES_SQL_BODY
+    + "SELECT row_id, village, segment_name, pavement, length_m, start_lat, start_lng, end_lat, end_lng, "
+    "geometry, directions_url FROM feat"
+)
+
+MAP_CENTER_SQL = (
+    "WITH "
+    + _INV
+    + """
+SELECT avg(start_lat) AS center_lat, avg(start_lng) AS center_lng FROM inv
+WHERE start_lat IS NOT NULL AND start_lng IS NOT NULL AND end_lat IS NOT NULL AND end_lng IS NOT NULL
+HAVING count(*) > 0"""
+)
+
+RAW_DATA_TAB_SQL = "WITH " + _INV + " SELECT CAST(row_number() OVER (ORDER BY row_id) AS BIGINT) AS row_no, * FROM inv"
+
+OPTION_MENUS_SQL = """
+SELECT DISTINCT 'regency' AS facet, regency AS value FROM segment_rows WHERE regency IS NOT NULL
+UNION ALL SELECT DISTINCT 'district', district FROM segment_rows WHERE district IS NOT NULL
+UNION ALL SELECT DISTINCT 'village', village FROM segment_rows WHERE village IS NOT NULL
+UNION ALL SELECT DISTINCT 'pavement', pavement FROM segment_rows WHERE pavement IS NOT NULL
+"""

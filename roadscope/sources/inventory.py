@@ -140,8 +140,8 @@ def land_segment_rows(
     not re-run the load.
     """
     accepted, quarantined = split_by_headers(segment_rows, workbook_files)
-    quarantined.write.mode("overwrite").parquet(quarantine_path)
-    typed_inventory(accepted).select(*LANDED_COLUMNS).write.mode("overwrite").parquet(landed_path)
+    quarantined.write.parquet(quarantine_path)
+    typed_inventory(accepted).select(*LANDED_COLUMNS).write.parquet(landed_path)
     landed = spark.read.parquet(landed_path)
     if landed.isEmpty():
         raise NoInventoryRows(f"no accepted inventory row to land at {landed_path}")
@@ -153,3 +153,43 @@ def require_rows(df: DataFrame, what: str = "inventory") -> DataFrame:
     if df.isEmpty():
         raise NoInventoryRows(f"the {what} is empty")
     return df
+
+
+def _number_sql(column: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(trim({column}, ' '), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') "
+        f"THEN CAST(trim({column}, ' ') AS DOUBLE) END"
+    )
+
+
+# Reference SQL (DuckDB) of typed_inventory over the delivered-row table.
+TYPED_INVENTORY_SQL = (
+    "SELECT row_id, file_name, sheet_row, serial_no AS source_no, "
+    + ", ".join(TEXT_COLUMNS)
+    + ", "
+    + ", ".join(f"{_number_sql(c)} AS {c}" for c in NUMBER_COLUMNS)
+    + ", remarks FROM segment_rows"
+)
+
+_REQUIRED_LIST_SQL = "[" + ", ".join("'" + h.replace("'", "''") + "'" for h in REQUIRED_HEADERS) + "]"
+
+# Reference SQL of workbook_header_check.
+WORKBOOK_HEADER_CHECK_SQL = f"""
+WITH counts AS (SELECT file_name, count(*) AS n FROM segment_rows GROUP BY file_name),
+checked AS (
+  SELECT w.file_name,
+         list_filter({_REQUIRED_LIST_SQL}, lambda h: NOT coalesce(list_contains(w.headers, h), false)) AS missing_headers,
+         CAST(coalesce(c.n, 0) AS BIGINT) AS data_rows,
+         coalesce(list_contains(w.headers, '{POPUP_LENGTH_HEADER}'), false) AS has_popup_length
+  FROM workbook_files w LEFT JOIN counts c USING (file_name))
+SELECT file_name, missing_headers, data_rows, has_popup_length,
+       CASE WHEN len(missing_headers) > 0 THEN 'rejected' WHEN data_rows = 0 THEN 'empty' ELSE 'accepted' END AS status
+FROM checked
+"""
+
+# Reference SQL of land_segment_rows: typed rows of workbooks holding every required header.
+LAND_SEGMENT_ROWS_SQL = f"""
+WITH inv AS ({TYPED_INVENTORY_SQL})
+SELECT * FROM inv
+WHERE file_name IN (SELECT file_name FROM workbook_files WHERE list_has_all(headers, {_REQUIRED_LIST_SQL}))
+"""
