@@ -2,12 +2,14 @@
 
 Workbook listings arrive as files in a folder (any order, late or re-dated
 ones included).  Each micro-batch checks the arrived workbooks' headers,
-lands the rows of accepted ones that were not landed before, and sends the
-rest to quarantine.  Progress survives restarts twice over: the stream's
-checkpoint replays an unfinished batch with the same input, and a batch
-whose output was already committed (its ``_SUCCESS`` marker exists) is not
-written again.  Workbooks already landed by an earlier batch are skipped, so
-the landed table never holds a workbook twice.
+lands the rows of accepted ones and sends the rest to quarantine.  A
+workbook listed again is dropped by the stream's keyed state
+(``dropDuplicates`` on ``file_name``, no watermark, so arrival order and old
+modification times never drop a workbook), so the landed table never holds a
+workbook twice.  Progress survives restarts twice over: the stream's
+checkpoint replays an unfinished batch with the same input and state, and a
+batch whose output was already committed (its ``_SUCCESS`` marker exists) is
+not written again.
 """
 
 from __future__ import annotations
@@ -77,46 +79,29 @@ def start_inventory_refresh(
     """
     landed_root = f"{output}/inventory"
     quarantine_root = f"{output}/quarantine"
-    ledger_root = f"{output}/ledger"
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        if _batch_done(spark, ledger_root, batch_id):
+        if _batch_done(spark, landed_root, batch_id):
             return
-        arrived = batch.select("file_name", "headers").dropDuplicates(["file_name"])
-        earlier = read_committed(spark, ledger_root, "file_name string")
-        fresh = arrived.join(earlier, "file_name", "left_anti")
-        rows = segment_rows.join(fresh.select("file_name"), "file_name", "left_semi")
-        accepted, quarantined = split_by_headers(rows, fresh)
+        arrived = batch.select("file_name", "headers")
+        rows = segment_rows.join(arrived.select("file_name"), "file_name", "left_semi")
+        accepted, quarantined = split_by_headers(rows, arrived)
         attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-        typed_inventory(accepted).select(*LANDED_COLUMNS).write.parquet(f"{landed_root}/{attempt}")
         quarantined.write.parquet(f"{quarantine_root}/{attempt}")
-        # The ledger is written last: a batch counts as done only once its rows are in.
-        fresh.select("file_name").write.parquet(f"{ledger_root}/{attempt}")
+        # The landed rows are written last: their commit marks the batch as done.
+        typed_inventory(accepted).select(*LANDED_COLUMNS).write.parquet(f"{landed_root}/{attempt}")
 
     reader = spark.readStream.schema(listing_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(arrivals)
+    stream = reader.parquet(arrivals).dropDuplicates(["file_name"])
     writer = stream.writeStream.foreachBatch(land_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _complete_attempts(spark: SparkSession, output: str, table: str) -> list[str]:
-    """One committed attempt folder of ``table`` per batch whose ledger is committed too."""
-    chosen = []
-    for ledger in _committed_batches(spark, f"{output}/ledger"):
-        twin = ledger.replace("/ledger/", f"/{table}/")
-        if _committed(spark, twin):
-            chosen.append(twin)
-    return chosen
-
-
 def landed_inventory(spark: SparkSession, output: str) -> DataFrame:
-    """The landed inventory: rows of every batch whose ledger entry is committed."""
+    """The landed inventory: rows of every committed batch."""
     from roadscope.schema import LANDED_SCHEMA_DDL
 
-    folders = _complete_attempts(spark, output, "inventory")
-    if not folders:
-        return spark.createDataFrame([], LANDED_SCHEMA_DDL)
-    return spark.read.schema(LANDED_SCHEMA_DDL).parquet(*folders).select(*LANDED_COLUMNS)
+    return read_committed(spark, f"{output}/inventory", LANDED_SCHEMA_DDL).select(*LANDED_COLUMNS)

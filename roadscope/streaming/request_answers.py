@@ -3,11 +3,12 @@
 Log rows arrive as files in a folder, in logged order, some days late and
 some twice.  The inventory's selection cells are computed once when the
 stream starts and written beside the answers, so each micro-batch only joins
-its few requests to cells.  Duplicates are dropped inside the stream while
-the watermark allows (bounded state), and each batch also skips requests
-already answered by an earlier committed batch, so a late copy or a restart
-never answers a request twice.  A batch whose answers were committed is not
-written again when the stream replays it.
+its few requests to cells.  Repeated request ids are dropped by the stream's
+keyed state (``dropDuplicates`` on ``request_id``, no watermark): a copy is
+recognised however late it comes, and no late row is ever discarded.  The
+state is checkpointed with each batch; use the RocksDB state store provider
+when the number of requests is large.  A batch whose answers were committed
+is not written again when the stream replays it after a restart.
 """
 
 from __future__ import annotations
@@ -36,7 +37,6 @@ def start_request_answers(
     output: str,
     checkpoint: str,
     log_schema: str,
-    duplicate_window: str = "1 hour",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -53,9 +53,7 @@ def start_request_answers(
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
         if _batch_done(spark, answers_root, batch_id):
             return
-        earlier = read_committed(spark, answers_root, "request_id bigint").select("request_id")
-        fresh = batch.join(earlier, "request_id", "left_anti")
-        logged = req.logged_requests(fresh)
+        logged = req.logged_requests(batch)
         matched = req._join_on_selection(logged, cells, "left")
         answers = figures_from_states(matched, keep=("request_id",)).select("request_id", *FIGURE_COLUMNS)
         answers.write.parquet(f"{answers_root}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
@@ -63,11 +61,7 @@ def start_request_answers(
     reader = spark.readStream.schema(log_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = (
-        reader.parquet(arrivals)
-        .withWatermark("logged_at", duplicate_window)
-        .dropDuplicatesWithinWatermark(["request_id"])
-    )
+    stream = reader.parquet(arrivals).dropDuplicates(["request_id"])
     writer = stream.writeStream.foreachBatch(answer_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
