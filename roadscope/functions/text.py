@@ -44,58 +44,88 @@ def with_decimal_text(df: DataFrame, outputs: dict[str, str]) -> DataFrame:
     cast and re-laid out with string functions, so it runs in the JVM.  Where
     the cast prints more than 15 significant digits the 15-, 16- and 17-digit
     forms are tried in turn and the first that reads back as the same double
-    wins, which keeps the digits shortest.  The work is split into stacked
-    projections so each step is computed once per row.
+    wins, which keeps the digits shortest.  The work is split into a few
+    stacked projections, each doing one step for every output, so each step
+    is computed once per value.
+
+    Fast path: from 1e-3 to 1e7 in magnitude the cast already prints the same
+    text, unless it printed more than 15 digits or a needless trailing zero
+    (the old JDK's non-shortest forms); only the other values take the
+    re-layout steps.
     """
     tmp = "__decimal_text_"
-    for out, src in outputs.items():
-        x = F.col(src)
+    items = list(outputs.items())
 
-        def t(name: str) -> Column:
-            return F.col(f"{tmp}{name}")
+    def t(i: int, name: str) -> Column:
+        return F.col(f"{tmp}{i}_{name}")
 
-        df = df.withColumn(f"{tmp}java", x.cast("string"))
-        body = F.regexp_replace(t("java"), "^-", "")
-        df = df.withColumn(f"{tmp}body", body)
-        b = t("body")
+    def stage(build) -> None:
+        nonlocal df
+        df = df.withColumns({f"{tmp}{i}_{name}": col for i, (_, src) in enumerate(items) for name, col in build(i, F.col(src)).items()})
+
+    stage(lambda i, x: {"java": x.cast("string")})
+
+    def fast_path(i: int, x: Column) -> dict[str, Column]:
+        java = t(i, "java")
+        plain_range = (F.abs(x) >= F.lit(1e-3)) & (F.abs(x) < F.lit(1e7))
+        tidy = (F.length(java) <= 17) & (~java.endswith("0") | java.endswith(".0"))
+        return {"fast": F.coalesce(plain_range & tidy, F.lit(False))}
+
+    stage(fast_path)
+
+    def slow(i: int, expr: Column) -> Column:
+        return F.when(~t(i, "fast"), expr)
+
+    stage(lambda i, x: {"body": slow(i, F.ltrim(t(i, "java"), F.lit("-")))})
+
+    def digits_and_exponent(i: int, x: Column) -> dict[str, Column]:
+        b = t(i, "body")
         sci_form = b.contains("E")
         int_part = F.substring_index(b, ".", 1)
         frac_part = F.substring_index(b, ".", -1)
-        frac_stripped = F.regexp_replace(frac_part, "^0+", "")
-        digits0 = F.regexp_replace(
-            F.when(sci_form, F.regexp_replace(F.substring_index(b, "E", 1), r"\.", ""))
+        frac_stripped = F.ltrim(frac_part, F.lit("0"))
+        digits0 = F.rtrim(
+            F.when(sci_form, F.replace(F.substring_index(b, "E", 1), F.lit("."), F.lit("")))
             .when(int_part != "0", F.concat(int_part, frac_part))
             .otherwise(frac_stripped),
-            "0+$",
-            "",
+            F.lit("0"),
         )
         exp0 = (
             F.when(sci_form, F.substring_index(b, "E", -1).cast("int"))
             .when(int_part != "0", F.length(int_part) - 1)
             .otherwise(F.length(frac_stripped) - F.length(frac_part) - 1)
         )
-        df = df.withColumn(f"{tmp}d0", digits0).withColumn(f"{tmp}e0", exp0)
-        long_digits = F.length(t("d0")) > 15
-        for n in (15, 16, 17):
-            df = df.withColumn(f"{tmp}c{n}", F.when(long_digits, F.format_string(f"%.{n - 1}e", F.abs(x))))
+        return {"d0": slow(i, digits0), "e0": slow(i, exp0)}
 
-        def reads_back(n: int) -> Column:
-            return t(f"c{n}").cast("double") == F.abs(x)
+    stage(digits_and_exponent)
 
+    def shorter_candidate(i: int, x: Column) -> dict[str, Column]:
+        # Only for long digit strings: %.Ne keeps N+1 significant digits.
+        long_digits = F.length(t(i, "d0")) > 15
+        cands = {n: F.format_string(f"%.{n - 1}e", F.abs(x)) for n in (15, 16, 17)}
         chosen = (
             F.when(~long_digits, F.lit(None).cast("string"))
-            .when(reads_back(15), t("c15"))
-            .when(reads_back(16), t("c16"))
-            .otherwise(t("c17"))
+            .when(cands[15].cast("double") == F.abs(x), cands[15])
+            .when(cands[16].cast("double") == F.abs(x), cands[16])
+            .otherwise(cands[17])
         )
-        df = df.withColumn(f"{tmp}cand", chosen)
-        cand = t("cand")
-        digits = F.when(cand.isNull(), t("d0")).otherwise(
-            F.regexp_replace(F.regexp_replace(F.substring_index(cand, "e", 1), r"\.", ""), "0+$", "")
-        )
-        exp = F.when(cand.isNull(), t("e0")).otherwise(F.substring_index(cand, "e", -1).cast("int"))
-        df = df.withColumn(f"{tmp}d", digits).withColumn(f"{tmp}e", exp)
-        d, e = t("d"), t("e")
+        return {"cand": slow(i, chosen)}
+
+    stage(shorter_candidate)
+
+    def final_digits(i: int, x: Column) -> dict[str, Column]:
+        cand = t(i, "cand")
+        return {
+            "d": F.when(cand.isNull(), t(i, "d0")).otherwise(
+                F.rtrim(F.replace(F.substring_index(cand, "e", 1), F.lit("."), F.lit("")), F.lit("0"))
+            ),
+            "e": F.when(cand.isNull(), t(i, "e0")).otherwise(F.substring_index(cand, "e", -1).cast("int")),
+        }
+
+    stage(final_digits)
+
+    def laid_out(i: int, x: Column) -> Column:
+        d, e = t(i, "d"), t(i, "e")
         n = F.length(d)
         int_digits = F.when(
             e >= 0,
@@ -114,16 +144,17 @@ def with_decimal_text(df: DataFrame, outputs: dict[str, str]) -> DataFrame:
             F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
             F.when(F.abs(e) < 10, F.concat(F.lit("0"), abs_exp)).otherwise(abs_exp),
         )
-        laid_out = F.when((e >= -4) & (e < 16), plain).otherwise(F.concat(mantissa, exponent))
-        signed = F.concat(F.when(t("java").startswith("-"), F.lit("-")).otherwise(F.lit("")), laid_out)
-        text = (
+        text = F.when((e >= -4) & (e < 16), plain).otherwise(F.concat(mantissa, exponent))
+        signed = F.concat(F.when(t(i, "java").startswith("-"), F.lit("-")).otherwise(F.lit("")), text)
+        return (
             F.when(x.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(x), F.lit("nan"))
             .when(x == F.lit(float("inf")), F.lit("inf"))
             .when(x == F.lit(float("-inf")), F.lit("-inf"))
-            .when(x == 0, t("java"))
+            .when(x == 0, t(i, "java"))
+            .when(t(i, "fast"), t(i, "java"))
             .otherwise(signed)
         )
-        df = df.withColumn(out, text)
-        df = df.drop(*[c for c in df.columns if c.startswith(tmp)])
-    return df
+
+    df = df.withColumns({out: laid_out(i, F.col(src)) for i, (out, src) in enumerate(items)})
+    return df.drop(*[c for c in df.columns if c.startswith(tmp)])

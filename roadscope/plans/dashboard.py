@@ -102,9 +102,20 @@ def raw_rows(rows: DataFrame) -> DataFrame:
 
 
 def export_raw(rows: DataFrame, folder: str, group_col: str | None = None) -> DataFrame:
-    """Write selected rows (no ``row_no``) as raw-data workbooks in row_id order."""
+    """Write selected rows (no ``row_no``) as raw-data workbooks in row_id order.
+
+    One workbook per output partition: the rows are range-partitioned on
+    row_id into at least as many slices as the cluster runs tasks at once.
+    """
     return write_workbook_parts(
-        rows, folder, RAW_FILE, RAW_SHEET, LANDED_COLUMNS, order_cols=("row_id",), group_col=group_col
+        rows,
+        folder,
+        RAW_FILE,
+        RAW_SHEET,
+        LANDED_COLUMNS,
+        order_cols=("row_id",),
+        group_col=group_col,
+        min_workbooks=rows.sparkSession.sparkContext.defaultParallelism,
     )
 
 
