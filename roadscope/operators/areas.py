@@ -15,7 +15,7 @@ from roadscope.functions.numbers import percent_of, sum0, zero_if_null
 from roadscope.operators.breakdown import share_of_total, unpivot_conditions
 from roadscope.operators.costs import DEFAULT_PRICES, damage_sums, price_damage
 from roadscope.operators.geo import mappable_segments
-from roadscope.operators.summary import figure_states, figures_from_states
+from roadscope.operators.summary import figure_states, figures_from_states, worst_rows
 from roadscope.schema import AREA_COLUMNS, CONDITION_COLUMNS
 
 AREA_LEVELS: tuple[tuple[str, tuple[str, ...]], ...] = (
@@ -64,10 +64,14 @@ def area_scorecards(inventory: DataFrame) -> DataFrame:
 
 
 def worst_segment_per_area(inventory: DataFrame) -> DataFrame:
-    """Row with the longest severe damage per area (smallest row_id on ties)."""
-    severe = zero_if_null("severe_m")
-    worst = F.min(F.struct((-severe).alias("rank"), F.col("row_id"), F.col("segment_name"), severe.alias("severe_m")))
-    rolled = area_rollup(inventory, [worst.alias("worst")])
+    """Row with the longest severe damage per area (smallest row_id on ties).
+
+    The worst row of every (regency, district, village) group comes from hash
+    aggregations (:func:`worst_rows`); the area rollup then takes the minimum
+    over those few per-group rows.
+    """
+    fine = worst_rows(inventory, AREA_COLUMNS)
+    rolled = area_rollup(fine, [F.min("worst").alias("worst")])
     return rolled.select(
         "area_level",
         *AREA_COLUMNS,
