@@ -47,8 +47,18 @@ def village_summary_rows(spark: SparkSession, folder: str, selection: Selection
     return summary.village_summary_with_total(filter_segments(inventory(spark, folder), selection))
 
 
-def export_summary(summary_rows: DataFrame, folder: str) -> DataFrame:
-    """Write summary rows to the summary workbook (groups in key order, TOTAL last)."""
+def export_summary(summary_rows: DataFrame, folder: str, format: str = "xlsx") -> DataFrame:
+    """Write summary rows: the summary workbook (groups in key order, TOTAL last), or Parquet / CSV.
+
+    Parquet and CSV keep ``is_total`` so the TOTAL row stays recognisable (CSV
+    reads its empty names back as NULL).  Returns the manifest of workbooks,
+    or the written rows for Parquet and CSV.
+    """
+    if format in ("parquet", "csv"):
+        ordered = summary_rows.orderBy("is_total", *AREA_COLUMNS)
+        writer = ordered.write.option("header", "true") if format == "csv" else ordered.write
+        getattr(writer, format)(folder)
+        return summary_rows
     return write_workbook_parts(
         summary_rows,
         folder,
@@ -101,12 +111,25 @@ def raw_rows(rows: DataFrame) -> DataFrame:
     return numbered.select("row_no", *LANDED_COLUMNS)
 
 
-def export_raw(rows: DataFrame, folder: str, group_col: str | None = None) -> DataFrame:
-    """Write selected rows (no ``row_no``) as raw-data workbooks in row_id order.
+def export_raw(
+    rows: DataFrame, folder: str, group_col: str | None = None, format: str = "xlsx"
+) -> DataFrame:
+    """Write selected rows (no ``row_no``) in row_id order: raw-data workbooks, or Parquet / CSV.
 
-    One workbook per output partition: the rows are range-partitioned on
-    row_id into at least as many slices as the cluster runs tasks at once.
+    Workbooks: one per output partition, the rows range-partitioned on row_id
+    into at least as many slices as the cluster runs tasks at once.  Parquet
+    and CSV are written by Spark, partitioned by ``group_col`` when given, and
+    keep ``row_id`` so the order survives.
     """
+    if format in ("parquet", "csv"):
+        ordered = rows.repartitionByRange(*([group_col] if group_col else []), "row_id").sortWithinPartitions(
+            *([group_col] if group_col else []), "row_id"
+        )
+        writer = ordered.write.option("header", "true") if format == "csv" else ordered.write
+        if group_col:
+            writer = writer.partitionBy(group_col)
+        getattr(writer, format)(folder)
+        return rows
     return write_workbook_parts(
         rows,
         folder,

@@ -54,6 +54,33 @@ def typed_inventory(segment_rows: DataFrame) -> DataFrame:
     )
 
 
+def coerce_measures(df: DataFrame, columns: tuple[str, ...] = NUMBER_COLUMNS) -> DataFrame:
+    """Parse the given text number columns in place (see :func:`parse_number`)."""
+    return df.withColumns({c: parse_number(c) for c in columns if c in df.columns})
+
+
+def read_inventory(spark: SparkSession, path: str, format: str = "parquet", staging: str | None = None) -> DataFrame:
+    """Typed inventory rows from delivered rows stored as Parquet or CSV, or from a workbook folder.
+
+    Parquet and CSV hold the delivered-row columns (``row_id``, ``file_name``,
+    ``sheet_row``, ``serial_no``, the text cells); CSV is read with every
+    column as text.  ``xlsx`` reads a folder of workbooks and needs a
+    ``staging`` folder for the decoded cells.
+    """
+    if format == "parquet":
+        return typed_inventory(spark.read.parquet(path))
+    if format == "csv":
+        raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+        return typed_inventory(raw)
+    if format == "xlsx":
+        from roadscope.sources.workbooks import read_inventory_workbooks
+
+        if staging is None:
+            raise ValueError("reading workbooks needs a staging folder")
+        return read_inventory_workbooks(spark, path, staging)[0]
+    raise ValueError(f"unknown inventory format {format!r}")
+
+
 def missing_headers(headers: Column) -> Column:
     """Required headers absent from a header list, in the required order."""
     required = F.array(*[F.lit(h) for h in REQUIRED_HEADERS])

@@ -138,3 +138,29 @@ def test_option_menus_follow_the_immediate_parent_only(inv):
 def test_exact_pavement_match_and_file_order_numbering(inv):
     rows = number_rows(filter_segments(inv, Selection(pavement="ASPAL")), "row_id").orderBy("row_no").collect()
     assert [(r.row_no, r.row_id) for r in rows] == [(1, 1), (2, 5)]
+
+
+def test_single_figure_operators(spark, inv):
+    assert summary.segment_count(inv).first()[0] == 7
+    assert tuple(summary.condition_totals(inv).first()) == (3200.0, 1200.5, 449.75, 400.0, 950.0, 1799.75)
+    shares = summary.condition_shares(inv).first()
+    assert round(shares.damaged_pct, 1) == 56.2
+    assert tuple(summary.worst_segment(inv).first()) == (2, "ALPHA - NORTH - OAK", "s1", 400.0)
+    assert summary.worst_segment(filter_segments(inv, Selection(regency="NONE"))).count() == 0
+    filled = summary.fill_missing(inv).where("row_id = 8").first()
+    assert filled.regency == "0" and filled.start_lat == 0.0
+
+
+def test_summary_and_segment_exports_round_trip(spark, inv, scratch):
+    from roadscope.plans.dashboard import export_raw, export_summary
+    from roadscope.sources.inventory import read_inventory
+
+    export_summary(summary.village_summary_with_total(inv), f"{scratch}/summary", format="csv")
+    back = spark.read.option("header", "true").csv(f"{scratch}/summary")
+    assert back.count() == 8 and back.where("is_total = 'true'").first().regency == "TOTAL"
+    export_raw(inv, f"{scratch}/raw", group_col="regency", format="parquet")
+    raw = spark.read.parquet(f"{scratch}/raw")
+    assert sorted(r.row_id for r in raw.collect()) == list(range(1, 9))
+    edge_segment_rows(spark).write.option("header", "true").csv(f"{scratch}/delivered")
+    typed = read_inventory(spark, f"{scratch}/delivered", "csv").orderBy("row_id").collect()
+    assert typed[3].good_m == 100.5 and typed[3].end_lat is None
