@@ -14,51 +14,12 @@ not written again.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadscope.schema import LANDED_COLUMNS
 from roadscope.sources.inventory import split_by_headers, typed_inventory
-
-
-def _committed(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
-
-
-def _committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """Batch folders under ``root`` whose write finished (one committed attempt each)."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return []
-    done = []
-    for batch in fs.listStatus(base):
-        if not batch.isDirectory():
-            continue
-        for attempt in fs.listStatus(batch.getPath()):
-            p = attempt.getPath()
-            if attempt.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-                done.append(p.toString())
-                break
-    return done
-
-
-def read_committed(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Union of every committed batch under ``root`` (empty when none)."""
-    folders = _committed_batches(spark, root)
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
-
-
-def _batch_done(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return any(f.rstrip("/").split("/")[-2] == f"batch={batch_id}" for f in _committed_batches(spark, root))
+from roadscope.streaming.commits import attempt_folder, batch_done, read_committed
 
 
 def start_inventory_refresh(
@@ -81,15 +42,14 @@ def start_inventory_refresh(
     quarantine_root = f"{output}/quarantine"
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        if _batch_done(spark, landed_root, batch_id):
+        if batch_done(spark, landed_root, batch_id):
             return
         arrived = batch.select("file_name", "headers")
         rows = segment_rows.join(arrived.select("file_name"), "file_name", "left_semi")
         accepted, quarantined = split_by_headers(rows, arrived)
-        attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-        quarantined.write.parquet(f"{quarantine_root}/{attempt}")
+        quarantined.write.parquet(attempt_folder(quarantine_root, batch_id))
         # The landed rows are written last: their commit marks the batch as done.
-        typed_inventory(accepted).select(*LANDED_COLUMNS).write.parquet(f"{landed_root}/{attempt}")
+        typed_inventory(accepted).select(*LANDED_COLUMNS).write.parquet(attempt_folder(landed_root, batch_id))
 
     reader = spark.readStream.schema(listing_schema)
     if max_files_per_trigger:

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadscope.operators import requests as req
 from roadscope.operators.summary import FIGURE_COLUMNS, figures_from_states
-from roadscope.streaming.inventory_refresh import _batch_done, read_committed
+from roadscope.streaming.commits import attempt_folder, batch_done, read_committed
 
 ANSWER_SCHEMA = (
     "request_id bigint, segment_count bigint, total_m double, good_m double, light_m double, "
@@ -51,12 +51,12 @@ def start_request_answers(
     answers_root = f"{output}/answers"
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
-        if _batch_done(spark, answers_root, batch_id):
+        if batch_done(spark, answers_root, batch_id):
             return
         logged = req.logged_requests(batch)
-        matched = req._join_on_selection(logged, cells, "left")
+        matched = req.join_on_selection(logged, cells, "left")
         answers = figures_from_states(matched, keep=("request_id",)).select("request_id", *FIGURE_COLUMNS)
-        answers.write.parquet(f"{answers_root}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+        answers.write.parquet(attempt_folder(answers_root, batch_id))
 
     reader = spark.readStream.schema(log_schema)
     if max_files_per_trigger:

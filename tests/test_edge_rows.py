@@ -164,3 +164,26 @@ def test_summary_and_segment_exports_round_trip(spark, inv, scratch):
     edge_segment_rows(spark).write.option("header", "true").csv(f"{scratch}/delivered")
     typed = read_inventory(spark, f"{scratch}/delivered", "csv").orderBy("row_id").collect()
     assert typed[3].good_m == 100.5 and typed[3].end_lat is None
+
+
+def test_repeated_rows_and_length_mismatches(spark):
+    from roadscope.operators import quality
+
+    rows = edge_segment_rows(spark)
+    # Made-up copy-paste: sheet row 9 repeats row 8 (NULL regency included), row 10
+    # repeats row 1 but is not directly below it, so only row 9 is reported.
+    copies = spark.createDataFrame(
+        [
+            (9, "kiriman/a.xlsx", 9, 8, None, "WEST", "ASH", "s8", "PAVING", "300", "50", "0.25", "150", "0",
+             None, None, None, None, None, None),
+            (10, "kiriman/a.xlsx", 10, 1, "ALPHA", "NORTH", "OAK", "s1", "ASPAL", "1000", "600", "200", "100", "100",
+             "-6.5", "107.25", "-6.75", "107.5", None, None),
+        ],
+        rows.schema,
+    )
+    found = rows_of(quality.repeated_rows(rows.unionByName(copies)))
+    assert found == [("kiriman/a.xlsx", 9, 9, 8)]
+    mismatches = {r[2]: r[5] for r in rows_of(quality.length_mismatches(typed_inventory(rows)))}
+    # Row 1 adds up (1000 = 600+200+100+100); row 3 declares 100 with no conditions.
+    assert 1 not in mismatches and mismatches[3] == 100.0
+    assert mismatches[8] == 300 - 200.25
