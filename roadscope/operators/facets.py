@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,22 +20,17 @@ def option_menus(inventory: DataFrame, regency: str | None = None, district: str
 
     Districts are narrowed by the regency choice and villages by the district
     choice only (a village menu under a district name shared by two regencies
-    lists both); pavements are never narrowed.  Matching is exact.  One scan:
-    each row offers up to four ``(facet, value)`` pairs, and one distinct
-    aggregate (combined map-side) keeps each pair once.
+    lists both); pavements are never narrowed.  Matching is exact.  Each facet
+    is a distinct aggregate combined map-side over the one or two columns it
+    needs (column pruning keeps each scan that narrow); the four are one
+    union.  This measured faster than exploding four pairs per row in a
+    single scan.
     """
-
-    def offered(facet: str, narrowed_by: tuple[str, str | None] | None = None) -> Column:
-        keep = F.col(facet).isNotNull()
-        if narrowed_by is not None and narrowed_by[1] is not None:
-            keep = keep & (F.col(narrowed_by[0]) == F.lit(narrowed_by[1]))
-        return F.when(keep, F.struct(F.lit(facet).alias("facet"), F.col(facet).alias("value")))
-
-    pairs = F.array(
-        offered("regency"),
-        offered("district", ("regency", regency)),
-        offered("village", ("district", district)),
-        offered("pavement"),
+    districts = inventory if regency is None else inventory.where(F.col("regency") == F.lit(regency))
+    villages = inventory if district is None else inventory.where(F.col("district") == F.lit(district))
+    return (
+        facet_values(inventory, "regency")
+        .unionByName(facet_values(districts, "district"))
+        .unionByName(facet_values(villages, "village"))
+        .unionByName(facet_values(inventory, "pavement"))
     )
-    exploded = inventory.select(F.explode(F.filter(pairs, lambda p: p.isNotNull())).alias("p"))
-    return exploded.select("p.facet", "p.value").distinct()
