@@ -55,3 +55,10 @@ def sum0(column: Column | str) -> Column:
 def percent_of(part: Column, whole: Column) -> Column:
     """part / whole * 100 (divide first, as the dashboard does); NULL when whole is 0."""
     return F.try_divide(part, whole) * F.lit(100.0)
+
+
+def exact_mean(sum_column: Column | str, count_column: Column | str) -> Column:
+    """Mean from an exact (decimal) sum and a count: one rounding, NULL over no values."""
+    total = F.col(sum_column) if isinstance(sum_column, str) else sum_column
+    count = F.col(count_column) if isinstance(count_column, str) else count_column
+    return F.try_divide(total.cast("double"), count.cast("double"))

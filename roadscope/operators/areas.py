@@ -1,9 +1,9 @@
 """Province-wide reports: the same figures for every selectable regency, district and village.
 
-Each report is one grouping-sets aggregation over the inventory -- the rows
-are expanded once per hierarchy level and partially aggregated before the
-shuffle, so a regency holding a third of the rows adds no hot task -- instead
-of one query per area.
+Each report first aggregates the rows once per (regency, district, village)
+-- a hash aggregation combined map-side, so a regency holding a third of the
+rows adds no hot task -- and then rolls that small table up to districts and
+regencies with grouping sets, instead of running one query per area.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadscope.functions.numbers import percent_of, sum0, zero_if_null
+from roadscope.functions.numbers import exact_mean, exact_sum, percent_of, sum0, zero_if_null
 from roadscope.operators.breakdown import share_of_total, unpivot_conditions
 from roadscope.operators.costs import DEFAULT_PRICES, damage_sums, price_damage
 from roadscope.operators.geo import mappable_segments
-from roadscope.operators.summary import figure_states, figures_from_states, worst_rows
+from roadscope.operators.summary import figure_states, figures_from_states, merged_figure_states, worst_rows
 from roadscope.schema import AREA_COLUMNS, CONDITION_COLUMNS
 
 AREA_LEVELS: tuple[tuple[str, tuple[str, ...]], ...] = (
@@ -25,12 +25,17 @@ AREA_LEVELS: tuple[tuple[str, tuple[str, ...]], ...] = (
 )
 
 
-def area_rollup(df: DataFrame, aggs: list[Column]) -> DataFrame:
+def area_rollup(df: DataFrame, aggs: list[Column], fine_aggs: list[Column] | None = None) -> DataFrame:
     """Aggregate per regency, per (regency, district) and per (regency, district, village).
 
-    Only areas whose names are all non-NULL are kept; unused name columns are
-    NULL and ``area_level`` names the level.
+    With ``fine_aggs`` the rows are first aggregated once per (regency,
+    district, village) and ``aggs`` then merge those partial results;
+    without, ``aggs`` run on ``df`` directly (for inputs that are already
+    one row per village).  Only areas whose names are all non-NULL are kept;
+    unused name columns are NULL and ``area_level`` names the level.
     """
+    if fine_aggs is not None:
+        df = df.groupBy(*AREA_COLUMNS).agg(*fine_aggs)
     cols = [F.col(c) for c in AREA_COLUMNS]
     grouped = df.groupingSets([list(names) for _, names in AREA_LEVELS], *cols).agg(
         *aggs, *[F.grouping(c).alias(f"_g_{c}") for c in AREA_COLUMNS]
@@ -50,7 +55,7 @@ def area_rollup(df: DataFrame, aggs: list[Column]) -> DataFrame:
 
 def area_scorecards(inventory: DataFrame) -> DataFrame:
     """Headline figures for every selectable area."""
-    rolled = area_rollup(inventory, figure_states())
+    rolled = area_rollup(inventory, merged_figure_states(with_worst=False), fine_aggs=figure_states())
     figures = figures_from_states(rolled, keep=("area_level", *AREA_COLUMNS))
     return figures.select(
         "area_level",
@@ -85,13 +90,16 @@ def map_centers_per_area(inventory: DataFrame) -> DataFrame:
     """Mean start point of each area's located rows; areas without one have no row."""
     rolled = area_rollup(
         mappable_segments(inventory),
-        [
-            F.avg("start_lat").alias("center_lat"),
-            F.avg("start_lng").alias("center_lng"),
-            F.count(F.lit(1)).alias("located_rows"),
-        ],
+        [exact_sum("lat").alias("lat"), exact_sum("lng").alias("lng"), F.sum("n").alias("located_rows")],
+        fine_aggs=[exact_sum("start_lat").alias("lat"), exact_sum("start_lng").alias("lng"), F.count(F.lit(1)).alias("n")],
+    )
+    return rolled.select(
+        "area_level",
+        *AREA_COLUMNS,
+        exact_mean("lat", "located_rows").alias("center_lat"),
+        exact_mean("lng", "located_rows").alias("center_lng"),
+        "located_rows",
     )
-    return rolled.select("area_level", *AREA_COLUMNS, "center_lat", "center_lng", "located_rows")
 
 
 def repair_costs_per_village(inventory: DataFrame) -> DataFrame:

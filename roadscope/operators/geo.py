@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadscope.functions.numbers import exact_mean, exact_sum
 from roadscope.functions.text import with_decimal_text
 from roadscope.schema import COORDINATE_COLUMNS, POPUP_LENGTH_HEADER
 
@@ -98,10 +99,24 @@ def map_center(inventory: DataFrame) -> DataFrame:
     located = mappable_segments(inventory)
     return (
         located.agg(
-            F.avg("start_lat").alias("center_lat"),
-            F.avg("start_lng").alias("center_lng"),
+            exact_sum("start_lat").alias("_lat"),
+            exact_sum("start_lng").alias("_lng"),
             F.count(F.lit(1)).alias("_located"),
         )
         .where(F.col("_located") > 0)
-        .drop("_located")
+        .select(
+            exact_mean("_lat", "_located").alias("center_lat"),
+            exact_mean("_lng", "_located").alias("center_lng"),
+        )
+    )
+
+
+def centers_by(inventory: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean start point of the located rows per key (exact sums, one rounding)."""
+    located = mappable_segments(inventory)
+    sums = located.groupBy(*keys).agg(
+        exact_sum("start_lat").alias("_lat"), exact_sum("start_lng").alias("_lng"), F.count(F.lit(1)).alias("_n")
+    )
+    return sums.select(
+        *keys, exact_mean("_lat", "_n").alias("center_lat"), exact_mean("_lng", "_n").alias("center_lng")
     )
