@@ -135,12 +135,12 @@ def split_by_headers(segment_rows: DataFrame, workbook_files: DataFrame) -> tupl
 
     Quarantined rows belong to rejected or unlisted workbooks and carry a
     ``quarantine_reason`` naming the missing headers.  Both come from one left
-    join of rows to the (small, per-workbook) header verdicts.
+    join of rows to the (small, per-workbook) header results.
     """
-    verdicts = workbook_files.select(
+    header_results = workbook_files.select(
         "file_name", missing_headers(F.col("headers")).alias("missing_headers"), F.lit(True).alias("listed")
     )
-    joined = segment_rows.join(verdicts, "file_name", "left")
+    joined = segment_rows.join(header_results, "file_name", "left")
     ok = F.coalesce(F.col("listed"), F.lit(False)) & (F.size("missing_headers") == 0)
     accepted = joined.where(ok).select(*segment_rows.columns)
     reason = F.when(F.col("listed").isNull(), F.lit("unlisted workbook")).otherwise(
