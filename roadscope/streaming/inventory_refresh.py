@@ -15,6 +15,7 @@ not written again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadscope.schema import LANDED_COLUMNS
@@ -22,6 +23,24 @@ from roadscope.sources.inventory import split_by_headers, typed_inventory
 from roadscope.streaming.commits import attempt_folder, batch_done, read_committed
 
 
+# Most workbook names a micro-batch may push into the row scan as a filter.
+PUSHDOWN_NAMES = 10_000
+
+
+def rows_of_workbooks(segment_rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Delivered rows of the named workbooks.
+
+    When there are at most :data:`PUSHDOWN_NAMES` names (read with a limit, so
+    the check itself is bounded) they go into the scan as an ``IN`` filter,
+    which Parquet row-group statistics use to skip the rest of the table;
+    beyond that a left-semi join does the same work without the pushdown.
+    """
+    first = [r[0] for r in names.limit(PUSHDOWN_NAMES + 1).collect()]
+    if len(first) <= PUSHDOWN_NAMES:
+        return segment_rows.where(F.col("file_name").isin(first))
+    return segment_rows.join(names, "file_name", "left_semi")
+
+
 def start_inventory_refresh(
     spark: SparkSession,
     arrivals: str,
@@ -45,7 +64,7 @@ def start_inventory_refresh(
         if batch_done(spark, landed_root, batch_id):
             return
         arrived = batch.select("file_name", "headers")
-        rows = segment_rows.join(arrived.select("file_name"), "file_name", "left_semi")
+        rows = rows_of_workbooks(segment_rows, arrived.select("file_name"))
         accepted, quarantined = split_by_headers(rows, arrived)
         quarantined.write.parquet(attempt_folder(quarantine_root, batch_id))
         # The landed rows are written last: their commit marks the batch as done.
