@@ -47,19 +47,18 @@ def village_summary_rows(spark: SparkSession, folder: str, selection: Selection
     return summary.village_summary_with_total(filter_segments(inventory(spark, folder), selection))
 
 
-def export_summary(summary_rows: DataFrame, folder: str, format: str = "xlsx") -> DataFrame:
+def export_summary(summary_rows: DataFrame, folder: str, format: str = "xlsx") -> None:
     """Write summary rows: the summary workbook (groups in key order, TOTAL last), or Parquet / CSV.
 
     Parquet and CSV keep ``is_total`` so the TOTAL row stays recognisable (CSV
-    reads its empty names back as NULL).  Returns the manifest of workbooks,
-    or the written rows for Parquet and CSV.
+    reads its empty names back as NULL).
     """
     if format in ("parquet", "csv"):
         ordered = summary_rows.orderBy("is_total", *AREA_COLUMNS)
         writer = ordered.write.option("header", "true") if format == "csv" else ordered.write
         getattr(writer, format)(folder)
-        return summary_rows
-    return write_workbook_parts(
+        return
+    write_workbook_parts(
         summary_rows,
         folder,
         SUMMARY_FILE,
@@ -74,7 +73,7 @@ def village_summary_export(
 ) -> DataFrame:
     """Village summary rows of one selection, also written as the summary workbook."""
     rows = village_summary_rows(spark, folder, selection)
-    export_summary(rows, out_dir or fresh_output_folder(spark, "village_summary_export")).collect()
+    export_summary(rows, out_dir or fresh_output_folder(spark, "village_summary_export"))
     return rows
 
 
@@ -111,9 +110,7 @@ def raw_rows(rows: DataFrame) -> DataFrame:
     return numbered.select("row_no", *LANDED_COLUMNS)
 
 
-def export_raw(
-    rows: DataFrame, folder: str, group_col: str | None = None, format: str = "xlsx"
-) -> DataFrame:
+def export_raw(rows: DataFrame, folder: str, group_col: str | None = None, format: str = "xlsx") -> None:
     """Write selected rows (no ``row_no``) in row_id order: raw-data workbooks, or Parquet / CSV.
 
     Workbooks: one per output partition, the rows range-partitioned on row_id
@@ -129,8 +126,8 @@ def export_raw(
         if group_col:
             writer = writer.partitionBy(group_col)
         getattr(writer, format)(folder)
-        return rows
-    return write_workbook_parts(
+        return
+    write_workbook_parts(
         rows,
         folder,
         RAW_FILE,
@@ -147,7 +144,7 @@ def raw_data_tab(
 ) -> DataFrame:
     """Selected rows numbered in file order, also written as the raw-data workbook(s)."""
     rows = filter_segments(inventory(spark, folder), selection)
-    export_raw(rows, out_dir or fresh_output_folder(spark, "raw_data_tab")).collect()
+    export_raw(rows, out_dir or fresh_output_folder(spark, "raw_data_tab"))
     return raw_rows(rows)
 
 
@@ -172,8 +169,8 @@ def dashboard_run(
     rows = spark.read.parquet(f"{out}/selection")
     workbooks = read_table(spark, folder, "workbook_files")
 
-    export_summary(summary.village_summary_with_total(rows), f"{out}/summary_workbook").collect()
-    export_raw(rows, f"{out}/raw_workbook").collect()
+    export_summary(summary.village_summary_with_total(rows), f"{out}/summary_workbook")
+    export_raw(rows, f"{out}/raw_workbook")
     summary.summary_cards(summary.headline_figures(rows)).write.parquet(f"{out}/summary_cards")
     breakdown.drilldown_chart(rows, Selection(selection.regency, selection.district, selection.village)).write.parquet(
         f"{out}/drilldown_chart"

@@ -90,7 +90,7 @@ def test_folder_round_trip(spark, scratch):
     from roadscope.sources.inventory import typed_inventory
 
     typed = typed_inventory(rows)
-    manifest = rows_of(write_workbook_parts(typed, f"{scratch}/out", "data", "Data Mentah", LANDED_COLUMNS, order_cols=("row_id",)))
+    manifest = write_workbook_parts(typed, f"{scratch}/out", "data", "Data Mentah", LANDED_COLUMNS, order_cols=("row_id",))
     assert len(manifest) == 1 and manifest[0][2] == 8
     with open(f"{scratch}/out/data.xlsx", "rb") as f:
         sheet = list(read_first_sheet(f.read()))
