@@ -187,3 +187,32 @@ def test_repeated_rows_and_length_mismatches(spark):
     # Row 1 adds up (1000 = 600+200+100+100); row 3 declares 100 with no conditions.
     assert 1 not in mismatches and mismatches[3] == 100.0
     assert mismatches[8] == 300 - 200.25
+
+
+def test_dashboard_run_with_empty_selection_and_empty_table(spark, scratch):
+    import os
+
+    from roadscope.plans import dashboard
+    from roadscope.sources.inventory import NoInventoryRows
+    from roadscope.sources.xlsx import read_first_sheet
+
+    from .edge_rows import edge_workbook_files
+
+    folder = f"{scratch}/tables"
+    edge_segment_rows(spark).write.parquet(f"{folder}/segment_rows.parquet")
+    edge_workbook_files(spark).write.parquet(f"{folder}/workbook_files.parquet")
+    figures = dashboard.dashboard_run(spark, folder, Selection(regency="ALPHA", village="PINE"), out_dir=f"{scratch}/run")
+    row = figures.first()
+    assert row.segment_count == 0 and row.total_m == 0 and row.worst_row_id is None
+    assert spark.read.parquet(f"{scratch}/run/repair_costs").where("cost_idr = 0").count() == 9
+    assert spark.read.parquet(f"{scratch}/run/map_features").count() == 0
+    assert spark.read.parquet(f"{scratch}/run/map_center").count() == 0
+    with open(f"{scratch}/run/summary_workbook/ringkasan_kondisi_jalan.xlsx", "rb") as f:
+        assert list(read_first_sheet(f.read()))[1:] == [(2, ["TOTAL", "", "", "0", "0", "0", "0"])]
+    assert os.path.exists(f"{scratch}/run/raw_workbook/data_mentah_jalan_desa.xlsx")
+
+    empty = f"{scratch}/empty"
+    edge_segment_rows(spark).where("row_id < 0").write.parquet(f"{empty}/segment_rows.parquet")
+    edge_workbook_files(spark).write.parquet(f"{empty}/workbook_files.parquet")
+    with pytest.raises(NoInventoryRows):
+        dashboard.dashboard_run(spark, empty, Selection(), out_dir=f"{scratch}/run2")
