@@ -254,29 +254,41 @@ VILLAGE_SUMMARY_EXPORT_SQL = (
     + _INV
     + """,
 g AS (SELECT coalesce(regency, '0') AS regency, coalesce(district, '0') AS district, coalesce(village, '0') AS village,
-             CAST(sum(CAST(coalesce(good_m, 0) AS DECIMAL(38,9))) AS DOUBLE) AS good_m, CAST(sum(CAST(coalesce(light_m, 0) AS DECIMAL(38,9))) AS DOUBLE) AS light_m,
-             CAST(sum(CAST(coalesce(moderate_m, 0) AS DECIMAL(38,9))) AS DOUBLE) AS moderate_m, CAST(sum(CAST(coalesce(severe_m, 0) AS DECIMAL(38,9))) AS DOUBLE) AS severe_m, false AS is_total
+             sum(CAST(coalesce(good_m, 0) AS DECIMAL(38,9))) AS good_m,
+             sum(CAST(coalesce(light_m, 0) AS DECIMAL(38,9))) AS light_m,
+             sum(CAST(coalesce(moderate_m, 0) AS DECIMAL(38,9))) AS moderate_m,
+             sum(CAST(coalesce(severe_m, 0) AS DECIMAL(38,9))) AS severe_m
       FROM inv GROUP BY 1, 2, 3)
-SELECT * FROM g
+SELECT regency, district, village, CAST(good_m AS DOUBLE) AS good_m, CAST(light_m AS DOUBLE) AS light_m,
+       CAST(moderate_m AS DOUBLE) AS moderate_m, CAST(severe_m AS DOUBLE) AS severe_m, false AS is_total FROM g
 UNION ALL
-SELECT 'TOTAL', '', '', coalesce(CAST(sum(CAST(good_m AS DECIMAL(38,9))) AS DOUBLE), 0), coalesce(CAST(sum(CAST(light_m AS DECIMAL(38,9))) AS DOUBLE), 0), coalesce(CAST(sum(CAST(moderate_m AS DECIMAL(38,9))) AS DOUBLE), 0),
-       coalesce(CAST(sum(CAST(severe_m AS DECIMAL(38,9))) AS DOUBLE), 0), true FROM g"""
+SELECT 'TOTAL', '', '', CAST(coalesce(sum(good_m), 0) AS DOUBLE), CAST(coalesce(sum(light_m), 0) AS DOUBLE),
+       CAST(coalesce(sum(moderate_m), 0) AS DOUBLE), CAST(coalesce(sum(severe_m), 0) AS DOUBLE), true FROM g"""
 )
 
+# Chart tail: group sums ``g`` stay exact decimals; the chart total is their
+# exact sum; lengths and shares become doubles only at the end.
 _CHART_TAIL = """
-l AS (UNPIVOT g ON good_m, light_m, moderate_m, severe_m INTO NAME condition_name VALUE length_m),
-t AS (SELECT CAST(sum(CAST(length_m AS DECIMAL(38,9))) AS DOUBLE) AS total FROM l)
-SELECT {keys}, condition_name, length_m,
-       CASE WHEN total = 0 THEN NULL ELSE length_m / total * 100 END AS share_pct
+l AS (UNPIVOT g ON good_m, light_m, moderate_m, severe_m INTO NAME condition_name VALUE length_dec),
+t AS (SELECT CAST(sum(length_dec) AS DOUBLE) AS total FROM l)
+SELECT {keys}, condition_name, CAST(length_dec AS DOUBLE) AS length_m,
+       CASE WHEN total = 0 THEN NULL ELSE CAST(length_dec AS DOUBLE) / total * 100 END AS share_pct
 FROM l CROSS JOIN t"""
 
+_DEC_SUMS = (
+    "coalesce(sum(CAST(good_m AS DECIMAL(38,9))), 0) AS good_m, "
+    "coalesce(sum(CAST(light_m AS DECIMAL(38,9))), 0) AS light_m, "
+    "coalesce(sum(CAST(moderate_m AS DECIMAL(38,9))), 0) AS moderate_m, "
+    "coalesce(sum(CAST(severe_m AS DECIMAL(38,9))), 0) AS severe_m"
+)
+
 DRILLDOWN_CHART_SQL = (
     "WITH "
     + _INV
     + """,
-g AS (SELECT 'regency' AS area_level, regency AS group_value, coalesce(CAST(sum(CAST(good_m AS DECIMAL(38,9))) AS DOUBLE), 0) AS good_m,
-             coalesce(CAST(sum(CAST(light_m AS DECIMAL(38,9))) AS DOUBLE), 0) AS light_m, coalesce(CAST(sum(CAST(moderate_m AS DECIMAL(38,9))) AS DOUBLE), 0) AS moderate_m,
-             coalesce(CAST(sum(CAST(severe_m AS DECIMAL(38,9))) AS DOUBLE), 0) AS severe_m
+g AS (SELECT 'regency' AS area_level, regency AS group_value, """
+    + _DEC_SUMS
+    + """
       FROM inv WHERE regency IS NOT NULL GROUP BY regency),"""
     + _CHART_TAIL.replace("{keys}", "area_level, group_value")
 )
@@ -285,9 +297,9 @@ PAVEMENT_CHART_SQL = (
     "WITH "
     + _INV
     + """,
-g AS (SELECT coalesce(pavement, '0') AS pavement, CAST(sum(CAST(coalesce(good_m, 0) AS DECIMAL(38,9))) AS DOUBLE) AS good_m,
-             CAST(sum(CAST(coalesce(light_m, 0) AS DECIMAL(38,9))) AS DOUBLE) AS light_m, CAST(sum(CAST(coalesce(moderate_m, 0) AS DECIMAL(38,9))) AS DOUBLE) AS moderate_m,
-             CAST(sum(CAST(coalesce(severe_m, 0) AS DECIMAL(38,9))) AS DOUBLE) AS severe_m
+g AS (SELECT coalesce(pavement, '0') AS pavement, """
+    + _DEC_SUMS
+    + """
       FROM inv GROUP BY 1),"""
     + _CHART_TAIL.replace("{keys}", "pavement")
 )
@@ -338,7 +350,7 @@ MAP_CENTER_SQL = (
     "WITH "
     + _INV
     + """
-SELECT avg(start_lat) AS center_lat, avg(start_lng) AS center_lng FROM inv
+SELECT CAST(sum(CAST(start_lat AS DECIMAL(38,9))) AS DOUBLE) / count(*) AS center_lat, CAST(sum(CAST(start_lng AS DECIMAL(38,9))) AS DOUBLE) / count(*) AS center_lng FROM inv
 WHERE start_lat IS NOT NULL AND start_lng IS NOT NULL AND end_lat IS NOT NULL AND end_lng IS NOT NULL
 HAVING count(*) > 0"""
 )
