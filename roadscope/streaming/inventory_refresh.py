@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from roadscope.schema import LANDED_COLUMNS
 from roadscope.sources.inventory import split_by_headers, typed_inventory
@@ -47,7 +48,7 @@ def start_inventory_refresh(
     segment_rows: DataFrame,
     output: str,
     checkpoint: str,
-    listing_schema: str,
+    listing_schema: StructType | str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:

@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from roadscope.operators import requests as req
 from roadscope.operators.summary import FIGURE_COLUMNS, figures_from_states
@@ -36,7 +37,7 @@ def start_request_answers(
     inventory: DataFrame,
     output: str,
     checkpoint: str,
-    log_schema: str,
+    log_schema: StructType | str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
