@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadscope.llm.pieces import byte_vocabulary, character_kinds, cut, in_batches
 from roadscope.llm.storage import table
 
-MOST_PIECES = 500_000  # remembered at once by a task
+MOST_PIECES = 300_000  # remembered at once by a task
 NONE = np.iinfo(np.int32).max
 
 
@@ -62,6 +64,57 @@ class MergeTable:
         return done
 
 
+class Encoder:
+    """Token ids of texts; the pieces met so far are remembered."""
+
+    def __init__(self, vocabulary: dict[bytes, int], merges: list[tuple[bytes, bytes]], special: dict[str, int], kinds: np.ndarray):
+        self.merges, self.special, self.kinds = MergeTable(vocabulary, merges), special, kinds
+        self.specials = re.compile("(" + "|".join(map(re.escape, special)) + ")" if special else r"((?!))")
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        split = [self.specials.split(t) for t in texts]
+        # Every second segment is a special token: it is known as a whole and needs no cutting.
+        pieces, each = cut([s for segments in split for s in segments[::2]], self.kinds)
+        if len(self.known) > MOST_PIECES:
+            self.known.clear()
+        new = [*{p for p in pieces if p not in self.known}]
+        self.known.update(zip(new, self.merges.encode([p.encode("utf-8", "replace") for p in new])))
+        ends, first, found = iter(np.cumsum(each).tolist()), 0, []
+        for segments in split:
+            ids = []
+            for i, segment in enumerate(segments):
+                if i % 2:
+                    ids.append(np.int32(self.special[segment]).tobytes())
+                else:
+                    last = next(ends)
+                    ids += map(self.known.__getitem__, pieces[first:last])
+                    first = last
+            found.append(np.frombuffer(b"".join(ids), np.int32))
+        return found
+
+
+class Decoder:
+    """Texts of token ids."""
+
+    def __init__(self, vocabulary: dict[bytes, int], special: dict[str, int]):
+        names = {i: b for b, i in vocabulary.items()} | {i: t.encode() for t, i in special.items()}
+        self.names = [names.get(i, b"") for i in range(max(names, default=-1) + 1)]
+
+    def decode(self, ids: list[int]) -> str:
+        return b"".join(map(self.names.__getitem__, ids)).decode("utf-8", "replace")
+
+
+def _encoded_parts(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Ids of documents and of their tokens, for a bounded amount of text at a time."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_pylist()
+        for part in in_batches(sizes):
+            rows = batch.slice(part.start, part.stop - part.start)
+            yield rows.column(0), encoder.encode([t or "" for t in rows.column(1).to_pylist()])
+
+
 def encoded(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The token ids of every whole text under a byte-level BPE tokenizer file.
 
@@ -70,38 +123,13 @@ def encoded(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_c
     one row per input row, (``id_col``, ids); other columns are ignored.
     """
     vocabulary, merges, special = byte_vocabulary(tokenizer_path)
-    merge_table, kinds = MergeTable(vocabulary, merges), character_kinds()
-    specials = re.compile("(" + "|".join(map(re.escape, special)) + ")" if special else r"((?!))")
+    kinds = character_kinds()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, bytes] = {}
-        for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            ids, sizes = [], [0]
-            for part in in_batches(texts):
-                split = [specials.split(t) for t in texts[part]]
-                # Every second segment is a special token: it is known as a whole and needs no cutting.
-                pieces, each = cut([s for segments in split for s in segments[::2]], kinds)
-                new = [*{p for p in pieces if p not in known}]
-                known.update(zip(new, merge_table.encode([p.encode("utf-8", "replace") for p in new])))
-                ends = iter(np.cumsum(each).tolist())
-                first = 0
-                for segments in split:
-                    size = 0
-                    for i, segment in enumerate(segments):
-                        if i % 2:
-                            ids.append(np.int32(special[segment]).tobytes())
-                        else:
-                            last = next(ends)
-                            ids.append(b"".join(map(known.__getitem__, pieces[first:last])))
-                            first = last
-                        size += len(ids[-1]) // 4
-                    sizes.append(size)
-                if len(known) > MOST_PIECES:
-                    known.clear()
-            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), values)
-            yield pa.record_batch([batch.column(0), lists], names=["id", "ids"])
+        for docs_ids, ids in _encoded_parts(batches, Encoder(vocabulary, merges, special, kinds)):
+            offsets = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+            lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+            yield pa.record_batch([docs_ids, lists], names=["id", "ids"])
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, "id bigint, ids array<int>").withColumnRenamed("id", id_col)
@@ -110,22 +138,16 @@ def encoded(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_c
 def decoded(tokens: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> DataFrame:
     """``tokens`` with the column ``text`` that its ids stand for, special tokens included.
 
-    Bytes that are no valid UTF-8 become U+FFFD; ids outside the vocabulary
-    stand for nothing; null ids give a null text.
+    Bytes that are no valid UTF-8 become U+FFFD; null ids give a null text; an
+    id outside the vocabulary is an error.
     """
     vocabulary, _, special = byte_vocabulary(tokenizer_path)
-    names = {i: b for b, i in vocabulary.items()} | {i: t.encode() for t, i in special.items()}
-    names = [names.get(i, b"") for i in range(max(names, default=-1) + 1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = Decoder(vocabulary, special)
         for batch in batches:
-            texts = []
-            for ids in batch.column(batch.schema.get_field_index(ids_col)):
-                if ids.is_valid:
-                    own = [i for i in ids.values.to_pylist() if i is not None and 0 <= i < len(names)]
-                    texts.append(b"".join(map(names.__getitem__, own)).decode("utf-8", "replace"))
-                else:
-                    texts.append(None)
+            lists = batch.column(batch.schema.get_field_index(ids_col))
+            texts = [decoder.decode(ids.values.to_pylist()) if ids.is_valid else None for ids in lists]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema)
@@ -133,11 +155,28 @@ def decoded(tokens: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> Dat
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Count and digests of every document's token ids and of the text decoded from them."""
-    tokens = encoded(docs, tokenizer_path, id_col, text_col).select(
-        id_col, "ids", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256")
-    )
-    return decoded(tokens, tokenizer_path).select(id_col, "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    """Count and digests of every document's token ids and of the text decoded from them.
+
+    As :func:`encoded` and :func:`decoded` in one pass, so that ids and texts
+    need not leave the task that made them.
+    """
+    vocabulary, merges, special = byte_vocabulary(tokenizer_path)
+    kinds = character_kinds()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = Decoder(vocabulary, special)
+        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        for docs_ids, ids in _encoded_parts(batches, Encoder(vocabulary, merges, special, kinds)):
+            rows = []
+            for own in ids:
+                own = own.tolist()
+                rows.append((len(own), digest(",".join(map(str, own))), digest(decoder.decode(own))))
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.string(), pa.string()))]
+            yield pa.record_batch([docs_ids, *columns], names=["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    schema = "id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ import unicodedata
 import numpy as np
 
 CHUNK = 64
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 1_000_000
 
 LETTER, NUMBER, OTHER, SPACE_BEFORE_WORD, BREAK_BEFORE_WORD, INNER_SPACE, SHORT_ENDING, LONG_ENDING, END = range(9)
 START, IN_LETTERS, IN_NUMBERS, IN_OTHERS, AFTER_SPACE, IN_SPACE, LAST_OF_ENDING, FIRST_OF_ENDING = range(8)
@@ -109,15 +109,15 @@ def cut(texts: list[str], table: np.ndarray) -> tuple[list[str], np.ndarray]:
     return pieces, np.diff(np.searchsorted(starts[is_piece], ends), prepend=0)
 
 
-def in_batches(texts: list[str]) -> list[slice]:
-    """Slices of ``texts`` of about ``BATCH_CHARS`` characters, a longer text on its own."""
+def in_batches(sizes: list[int]) -> list[slice]:
+    """Slices of texts of these sizes, of about ``BATCH_CHARS`` characters each; a longer text stands alone."""
     slices, first, size = [], 0, 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > BATCH_CHARS:
+    for i, own in enumerate(sizes):
+        if i > first and size + own > BATCH_CHARS:
             slices.append(slice(first, i))
             first, size = i, 0
-        size += len(text)
-    return [*slices, slice(first, len(texts))]
+        size += own
+    return [*slices, slice(first, len(sizes))] if sizes else []
 
 
 def byte_vocabulary(path: str) -> tuple[dict[bytes, int], list[tuple[bytes, bytes]], dict[str, int]]:

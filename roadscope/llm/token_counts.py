@@ -17,8 +17,6 @@ from roadscope.llm.storage import table
 TOKEN_LIMIT = 1024
 MOST_PIECES = 1_000_000  # remembered at once by a task
 
-Merges = dict[tuple[int, int], tuple[int, int]]  # pair of tokens -> (rank, merged token)
-
 
 class TokenCounter(dict):
     """Number of tokens by piece, counted by a transducer that is compiled as far as texts reach.
@@ -35,6 +33,7 @@ class TokenCounter(dict):
         super().__init__()
         self.parts = {vocabulary[a + b]: (vocabulary[a], vocabulary[b]) for a, b in reversed(merges)}
         self.merges = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in reversed([*enumerate(merges)])}
+        self.edges: tuple[dict, dict] = ({}, {})
         self.tokens = {text: i for text, i in vocabulary.items() if self.whole(i)}
         self.prefixes = {text[:n] for text in self.tokens for n in range(1, len(text))}
         self.joins: dict[tuple[int, int], bool] = {}
@@ -42,23 +41,24 @@ class TokenCounter(dict):
         self.numbers = {self.states[0]: 0}
         self.steps: dict[int, tuple[int, int]] = {}
 
-    def edge(self, token: int, side: int, last: float) -> Iterator[tuple[int, float]]:
+    def edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The token and its outermost parts on one side, each with the rank at which it is merged away."""
-        while True:
-            yield token, last
-            if token not in self.parts:
-                return
-            last = min(last, self.merges[self.parts[token]])
-            token = self.parts[token][side]
-
-    def merge_across(self, left: int, right: int, last: float = float("inf")) -> bool:
-        """Whether two adjacent tokens would have merged over their boundary, before rank ``last``."""
-        rights = [*self.edge(right, 0, last)]
-        for a, a_gone in self.edge(left, 1, last):
-            for b, b_gone in rights:
-                rank = self.merges.get((a, b), last)
+        known = self.edges[side].get(token)
+        if known is None:
+            known = [(token, float("inf"))]
+            while known[-1][0] in self.parts:
+                parts = self.parts[known[-1][0]]
+                known.append((parts[side], self.merges[parts]))
+            self.edges[side][token] = known
+        return known
+
+    def merge_across(self, left: int, right: int, before: float = float("inf")) -> bool:
+        """Whether two adjacent tokens would have merged over their boundary, at a rank below ``before``."""
+        for a, a_gone in self.edge(left, 1):
+            for b, b_gone in self.edge(right, 0):
+                rank = self.merges.get((a, b))
                 # Of overlapping equal pairs, the left one merges first.
-                if rank < a_gone and (rank < b_gone or rank == b_gone < last):
+                if rank is not None and rank < before and rank < a_gone and rank <= b_gone:
                     return True
         return False
 
@@ -114,11 +114,11 @@ def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             totals = []
-            for part in in_batches(texts):
+            for part in in_batches([*map(len, texts)]):
                 split = [specials.split(t) for t in texts[part]]
                 pieces, each = cut([s for segments in split for s in segments], kinds)
                 tokens = np.fromiter(map(counts.__getitem__, pieces), np.int64, len(pieces))
-                ends = np.cumsum(each)[np.cumsum([len(s) for s in split], dtype=np.int64) - 1] if split else []
+                ends = np.cumsum(each)[np.cumsum([len(s) for s in split], dtype=np.int64) - 1]
                 totals += (np.diff(np.append(0, np.cumsum(tokens))[ends], prepend=0) + [len(s) - 1 for s in split]).tolist()
                 if len(counts) > MOST_PIECES:
                     counts.clear()
