@@ -18,39 +18,66 @@ END_ID = 1
 LONGEST_CODE = 20  # bits; the decoding table has 2 ** LONGEST_CODE places
 BLOCK_IDS = 1 << 17  # ids in a block, after which the next document starts a new one
 CHECKPOINT_IDS = 1 << 9  # ids between two recorded bit offsets
-MOST_WORDS = 400_000  # remembered at once by a task
+MOST_WORDS = 300_000  # remembered at once by a task
+
+ID_TYPE = np.uint16
 
 BLOCK_SCHEMA = (
     "before bigint, doc_ids array<bigint>, sizes array<int>, n_ids bigint, offsets array<int>, payload binary"
 )
 
 
+class WordEncoder(dict):
+    """Token ids of single words by the tokenizers library, many words in one call.
+
+    A control character that is one token by itself stands between the words
+    and shows where the ids of each end.
+    """
+
+    MARK = "\x01"
+
+    def __init__(self, spec: str):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
+        self.mark = self.ids(self.MARK)
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+
+    def learn(self, words: list[bytes]) -> None:
+        mark = self.MARK.encode()
+        alone = [w for w in words if mark in w] if len(self.mark) == 1 else words
+        self.update((w, self.ids(w.decode()).tobytes()) for w in alone)
+        words = [w for w in words if w not in self]
+        for i in range(0, len(words), 20_000):
+            some = words[i : i + 20_000]
+            ids = self.ids((b" " + mark + b" ").join([*some, b""]).decode())
+            ends = np.flatnonzero(ids == self.mark[0]).tolist()
+            self.update((w, ids[a:b].tobytes()) for w, a, b in zip(some, [0, *(e + 1 for e in ends)], ends, strict=False))
+
+
 def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, ids): every whole text's ids by the tokenizers library, then ``end_id``, as 32-bit integers in a binary.
+    """(id, ids): every whole text's ids by the tokenizers library, then ``end_id``, as ``ID_TYPE`` in a binary.
 
-    For tokenizers that drop white space and never join over it: each word
-    between ASCII white space is encoded once and remembered.
+    For tokenizers of at most 65,536 ids that drop white space and never join
+    over it: each word between ASCII white space is encoded once and remembered.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(spec)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        known: dict[bytes, bytes] = {}
-        last = np.uint32(end_id).tobytes()
+        known = WordEncoder(spec)
+        last = ID_TYPE(end_id).tobytes()
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 rows = batch.slice(start, 256)
                 texts = [(t.as_py() or "").encode("utf-8", "replace").split() for t in rows.column(1)]
                 new = [*{w for words in texts for w in words if w not in known}]
-                for i in range(0, len(new), 10_000):
-                    some = new[i : i + 10_000]
-                    found = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-                    known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(some, found))
+                known.learn(new)
                 ids = [b"".join([*map(known.__getitem__, words), last]) for words in texts]
                 yield pa.record_batch([rows.column(0), pa.array(ids, pa.binary())], names=["id", "ids"])
                 if len(known) > MOST_WORDS:
@@ -65,8 +92,9 @@ def id_counts(tokens: DataFrame) -> dict[int, int]:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, n = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint32), return_counts=True)
-            yield pa.record_batch([pa.array(ids.astype(np.int64)), pa.array(n)], names=["token", "n"])
+            n = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), ID_TYPE))
+            ids = np.flatnonzero(n)
+            yield pa.record_batch([pa.array(ids), pa.array(n[ids])], names=["token", "n"])
 
     sums = tokens.select("ids").mapInArrow(run, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
     return {r.token: r.n for r in sums.collect()}
@@ -120,10 +148,9 @@ class Encoder:
         """The packed bits, and the bit offset of every ``every``-th id."""
         sizes = self.sizes[ids]
         starts = np.cumsum(sizes) - sizes
-        bits = np.zeros(int(sizes.sum()), np.uint8)
-        for bit in range(int(sizes.max(initial=0))):
-            own = np.flatnonzero(sizes > bit)
-            bits[starts[own] + bit] = self.codes[ids[own]] >> (sizes[own] - 1 - bit) & 1
+        aligned = (self.codes[ids] << (32 - sizes)).astype(">u4")
+        bits = np.unpackbits(aligned.view(np.uint8).reshape(-1, 4), axis=1)
+        bits = bits[np.arange(32, dtype=np.uint8) < sizes.astype(np.uint8)[:, None]]
         return np.packbits(bits).tobytes(), starts[::every]
 
 
@@ -171,9 +198,9 @@ def write_token_files(tokens: DataFrame, out_dir: str) -> None:
         size = before = 0
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(parts), np.uint32)
+            ids = np.frombuffer(b"".join(parts), ID_TYPE)
             payload, offsets = encoder.encode(ids)
-            row = {"before": before, "doc_ids": docs, "sizes": [len(p) // 4 for p in parts],
+            row = {"before": before, "doc_ids": docs, "sizes": [len(p) // ids.itemsize for p in parts],
                    "n_ids": len(ids), "offsets": offsets.tolist(), "payload": payload}
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
@@ -183,7 +210,7 @@ def write_token_files(tokens: DataFrame, out_dir: str) -> None:
             for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
                 docs.append(doc)
                 parts.append(ids.as_py())
-                size += len(parts[-1]) // 4
+                size += len(parts[-1]) // ID_TYPE().itemsize
                 if size >= BLOCK_IDS:
                     yield block()
                     before += size
