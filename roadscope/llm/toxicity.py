@@ -157,7 +157,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """
     marks = labels.where("toxic is not null").groupBy(F.col(id_col).alias("_id")).agg((F.max("toxic") > 0).cast("int").alias("toxic"))
     texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    labelled = written(texts.join(marks, "_id").select("toxic", "text"), "toxicity-labelled")
+    # Labels grow with the documents, so they are never sent to every task, however few they are now.
+    labelled = written(texts.hint("merge").join(marks, "_id").select("toxic", "text"), "toxicity-labelled")
     places = vocabulary(labelled)
     ratios = log_ratios(pair_counts(labelled, places))
     sizes = labelled.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("texts")).first()
