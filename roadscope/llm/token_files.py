@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import heapq
+import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,13 +31,16 @@ BLOCK_SCHEMA = (
 
 
 class WordEncoder(dict):
-    """Token ids of single words by the tokenizers library, many words in one call.
+    """Token ids of single words by the tokenizers library.
 
-    A control character that is one token by itself stands between the words
-    and shows where the ids of each end.
+    For words of Latin letters, digits and signs, normalising and splitting is
+    done here, as the tokenizer's file describes it, and the library's model
+    encodes each distinct piece once.  All other words, and those that may hold
+    a special token, go through the whole library.
     """
 
-    MARK = "\x01"
+    PLAIN = re.compile("[!-~\u00a1-\u012f\u0131-\u024f]+")
+    STEPS = ["NFC", "Replace", "Lowercase"]
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
@@ -43,21 +49,35 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.mark = self.ids(self.MARK)
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
-
-    def learn(self, words: list[bytes]) -> None:
-        mark = self.MARK.encode()
-        alone = [w for w in words if mark in w] if len(self.mark) == 1 else words
-        self.update((w, self.ids(w.decode()).tobytes()) for w in alone)
-        words = [w for w in words if w not in self]
-        for i in range(0, len(words), 20_000):
-            some = words[i : i + 20_000]
-            ids = self.ids((b" " + mark + b" ").join([*some, b""]).decode())
-            ends = np.flatnonzero(ids == self.mark[0]).tolist()
-            self.update((w, ids[a:b].tobytes()) for w, a, b in zip(some, [0, *(e + 1 for e in ends)], ends, strict=False))
+        settings = json.loads(spec)
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in settings["added_tokens"]) or "(?!)", re.IGNORECASE)
+        split, _ = settings["pre_tokenizer"]["pretokenizers"]
+        if [n["type"] for n in settings["normalizer"]["normalizers"]] != self.STEPS or split["type"] != "Split":
+            raise ValueError("the tokenizer must drop white space, lower case and split by a pattern")
+        self.split = regex.compile(split["pattern"]["Regex"]).findall
+        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        self.names = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
+        self.pieces: dict[str, bytes] = {}
+
+    def piece(self, text: str) -> bytes:
+        ids = self.pieces.get(text)
+        if ids is None:
+            name = text if text.isascii() else text.encode().decode("latin-1").translate(self.names)
+            ids = self.pieces[text] = np.array([t.id for t in self.tokenizer.model.tokenize(name)], ID_TYPE).tobytes()
+        return ids
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self.PLAIN.fullmatch(text) and not self.special.search(text):
+            ids = b"".join(map(self.piece, self.split(text.lower())))
+        else:
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        self[word] = ids
+        return ids
+
+    def clear(self) -> None:
+        super().clear()
+        self.pieces.clear()
 
 
 def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -76,8 +96,6 @@ def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID, id_col
             for start in range(0, batch.num_rows, 256):
                 rows = batch.slice(start, 256)
                 texts = [(t.as_py() or "").encode("utf-8", "replace").split() for t in rows.column(1)]
-                new = [*{w for words in texts for w in words if w not in known}]
-                known.learn(new)
                 ids = [b"".join([*map(known.__getitem__, words), last]) for words in texts]
                 yield pa.record_batch([rows.column(0), pa.array(ids, pa.binary())], names=["id", "ids"])
                 if len(known) > MOST_WORDS:
