@@ -14,8 +14,9 @@ def format_quantity(column: Column | str, prefix: str = "", suffix: str = "") ->
     """Truncate toward zero and add comma thousands separators: ``1,234 m``.
 
     The cast to long truncates; ``format_number`` on the double would round.
+    Doubles beyond a long have no fraction and are formatted as they are.
     """
-    whole = F.format_number(_c(column).cast("long"), 0)
+    whole = F.coalesce(F.format_number(_c(column).try_cast("long"), 0), F.format_number(_c(column), 0))
     return F.concat(F.lit(prefix), whole, F.lit(suffix))
 
 

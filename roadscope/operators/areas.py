@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadscope.functions.numbers import exact_mean, exact_sum, percent_of, sum0, zero_if_null
+from roadscope.functions.numbers import exact_mean, exact_sum, merged_sum, percent_of, sum0, zero_if_null
 from roadscope.operators.breakdown import share_of_total, unpivot_conditions
 from roadscope.operators.costs import DEFAULT_PRICES, damage_sums, price_damage
 from roadscope.operators.geo import mappable_segments
@@ -90,7 +90,7 @@ def map_centers_per_area(inventory: DataFrame) -> DataFrame:
     """Mean start point of each area's located rows; areas without one have no row."""
     rolled = area_rollup(
         mappable_segments(inventory),
-        [exact_sum("lat").alias("lat"), exact_sum("lng").alias("lng"), F.sum("n").alias("located_rows")],
+        [merged_sum("lat").alias("lat"), merged_sum("lng").alias("lng"), F.sum("n").alias("located_rows")],
         fine_aggs=[exact_sum("start_lat").alias("lat"), exact_sum("start_lng").alias("lng"), F.count(F.lit(1)).alias("n")],
     )
     return rolled.select(

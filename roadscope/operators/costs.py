@@ -21,8 +21,8 @@ COST_COLUMNS = ("condition_name", "material", "length_m", "price_per_m", "cost_i
 
 
 def cost_of(length: Column, price: Column) -> Column:
-    """length x price truncated toward zero (never rounded); NULL price gives NULL."""
-    return (length * price.cast("double")).cast("bigint")
+    """length x price truncated toward zero (never rounded); NULL for a NULL price or a cost beyond a bigint."""
+    return (length * price.cast("double")).try_cast("bigint")
 
 
 def damage_sums(df: DataFrame, keys: list[str] | None = None) -> DataFrame:

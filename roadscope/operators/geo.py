@@ -91,7 +91,7 @@ def feature_json(features: DataFrame) -> DataFrame:
         F.struct(F.lit("LineString").alias("type"), F.col("geometry").alias("coordinates")).alias("geometry"),
         props.alias("properties"),
     )
-    return features.withColumn("feature", F.to_json(feature))
+    return features.withColumn("feature", F.to_json(feature, {"ignoreNullFields": "false"}))
 
 
 def map_center(inventory: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Per-batch output folders of the streams and which of them finished.
 
 Each micro-batch writes its output under ``batch=<id>/attempt=<uid>``; Spark's
-file commit leaves a ``_SUCCESS`` marker only when a write finished.  A batch
-with a finished attempt is not written again when the stream replays it, and
-readers take one finished attempt per batch, so output is neither lost nor
+file commit leaves a ``_SUCCESS`` marker only when a write finished.  A
+replayed batch is written as a further attempt, and readers take one finished
+attempt per batch, so output is neither lost nor
 doubled across restarts.
 """
 
@@ -37,17 +37,6 @@ def committed_batches(spark: SparkSession, root: str) -> list[str]:
     return done
 
 
-def batch_done(spark: SparkSession, root: str, batch_id: int) -> bool:
-    """True when batch ``batch_id`` already has a finished attempt under ``root``."""
-    jvm, p, fs = _fs(spark, f"{root}/batch={batch_id}")
-    if not fs.exists(p):
-        return False
-    return any(
-        a.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
-        for a in fs.listStatus(p)
-    )
-
-
 def attempt_folder(root: str, batch_id: int) -> str:
     """A new attempt folder for one batch."""
     return f"{root}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"

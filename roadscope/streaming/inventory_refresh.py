@@ -6,40 +6,20 @@ lands the rows of accepted ones and sends the rest to quarantine.  A
 workbook listed again is dropped by the stream's keyed state
 (``dropDuplicates`` on ``file_name``, no watermark, so arrival order and old
 modification times never drop a workbook), so the landed table never holds a
-workbook twice.  Progress survives restarts twice over: the stream's
-checkpoint replays an unfinished batch with the same input and state, and a
-batch whose output was already committed (its ``_SUCCESS`` marker exists) is
-not written again.
+workbook twice.  After a crash the stream's checkpoint replays an unfinished
+batch with the same input and state; readers take one finished attempt of
+each batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from roadscope.schema import LANDED_COLUMNS
 from roadscope.sources.inventory import split_by_headers, typed_inventory
-from roadscope.streaming.commits import attempt_folder, batch_done, read_committed
-
-
-# Most workbook names a micro-batch may push into the row scan as a filter.
-PUSHDOWN_NAMES = 10_000
-
-
-def rows_of_workbooks(segment_rows: DataFrame, names: DataFrame) -> DataFrame:
-    """Delivered rows of the named workbooks.
-
-    When there are at most :data:`PUSHDOWN_NAMES` names (read with a limit, so
-    the check itself is bounded) they go into the scan as an ``IN`` filter,
-    which Parquet row-group statistics use to skip the rest of the table;
-    beyond that a left-semi join does the same work without the pushdown.
-    """
-    first = [r[0] for r in names.limit(PUSHDOWN_NAMES + 1).collect()]
-    if len(first) <= PUSHDOWN_NAMES:
-        return segment_rows.where(F.col("file_name").isin(first))
-    return segment_rows.join(names, "file_name", "left_semi")
+from roadscope.streaming.commits import attempt_folder, read_committed
 
 
 def start_inventory_refresh(
@@ -62,14 +42,14 @@ def start_inventory_refresh(
     quarantine_root = f"{output}/quarantine"
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_done(spark, landed_root, batch_id):
-            return
-        arrived = batch.select("file_name", "headers")
-        rows = rows_of_workbooks(segment_rows, arrived.select("file_name"))
+        # Read on every attempt, also after a crash between output and commit: reading it commits the stream's state.
+        arrived = batch.select("file_name", "headers").persist()
+        rows = segment_rows.join(arrived.select("file_name"), "file_name", "left_semi")
         accepted, quarantined = split_by_headers(rows, arrived)
         quarantined.write.parquet(attempt_folder(quarantine_root, batch_id))
         # The landed rows are written last: their commit marks the batch as done.
         typed_inventory(accepted).select(*LANDED_COLUMNS).write.parquet(attempt_folder(landed_root, batch_id))
+        arrived.unpersist()
 
     reader = spark.readStream.schema(listing_schema)
     if max_files_per_trigger:

@@ -7,8 +7,9 @@ its few requests to cells.  Repeated request ids are dropped by the stream's
 keyed state (``dropDuplicates`` on ``request_id``, no watermark): a copy is
 recognised however late it comes, and no late row is ever discarded.  The
 state is checkpointed with each batch; use the RocksDB state store provider
-when the number of requests is large.  A batch whose answers were committed
-is not written again when the stream replays it after a restart.
+when the number of requests is large.  A batch that
+the stream replays after a crash is written again, and readers take one
+finished attempt of each batch.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from roadscope.operators import requests as req
 from roadscope.operators.summary import FIGURE_COLUMNS, figures_from_states
-from roadscope.streaming.commits import attempt_folder, batch_done, read_committed
+from roadscope.streaming.commits import attempt_folder, read_committed
 
 ANSWER_SCHEMA = (
     "request_id bigint, segment_count bigint, total_m double, good_m double, light_m double, "
@@ -52,8 +53,6 @@ def start_request_answers(
     answers_root = f"{output}/answers"
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_done(spark, answers_root, batch_id):
-            return
         logged = req.logged_requests(batch)
         matched = req.join_on_selection(logged, cells, "left")
         answers = figures_from_states(matched, keep=("request_id",)).select("request_id", *FIGURE_COLUMNS)

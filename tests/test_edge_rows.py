@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from roadscope.operators import breakdown, costs, facets, geo, summary
 from roadscope.operators.numbering import number_rows
 from roadscope.operators.selection import Selection, filter_segments
@@ -216,3 +218,28 @@ def test_dashboard_run_with_empty_selection_and_empty_table(spark, scratch):
     edge_workbook_files(spark).write.parquet(f"{empty}/workbook_files.parquet")
     with pytest.raises(NoInventoryRows):
         dashboard.dashboard_run(spark, empty, Selection(), out_dir=f"{scratch}/run2")
+
+
+def test_very_large_cells_stop_no_total(spark):
+    from roadscope.functions.numbers import as_length, exact_sum, parse_number
+    from roadscope.functions.text import format_quantity
+    from roadscope.operators.costs import cost_of
+
+    cells = spark.createDataFrame([("1e30",), ("2.5",), ("12\n",), ("12\r",)], "cell string").select(parse_number("cell").alias("m"))
+    assert [r.m for r in cells.collect()] == [1e30, 2.5, None, None]
+    got = cells.agg(
+        as_length(exact_sum("m")).alias("total"),
+        F.max(format_quantity(F.lit(1e19))).alias("text"),
+        F.max(cost_of(F.lit(1e14), F.lit(850000))).alias("cost"),
+    ).first()
+    assert tuple(got) == (1e30 + 2.5, "10,000,000,000,000,000,000", None)
+
+
+def test_full_workbooks_roll_over(spark, scratch):
+    from roadscope.sources.workbooks import write_workbook_parts
+    from roadscope.sources.xlsx import read_first_sheet
+
+    rows = spark.range(1000).select(F.col("id").alias("n"), F.when(F.col("id") < 900, "a").otherwise("b").alias("g"))
+    files = write_workbook_parts(rows, scratch, "out", "s", ["n"], order_cols=["n"], group_col="g", min_workbooks=3, rows_per_workbook=130)
+    assert max(f.rows for f in files) <= 130 and sum(f.rows for f in files) == 1000
+    assert len({f.path for f in files}) == len(files)

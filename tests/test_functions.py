@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from roadscope.functions.numbers import NUMBER_PATTERN, parse_number
 from roadscope.functions.text import format_percent, format_quantity, with_decimal_text
 
-_PATTERN = re.compile(NUMBER_PATTERN)
+_PATTERN = re.compile(NUMBER_PATTERN.replace(r"\z", r"\Z"))
 
 
 def py_parse(cell):
