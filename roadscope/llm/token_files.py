@@ -6,7 +6,8 @@ import heapq
 import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ END_ID = 1
 LONGEST_CODE = 20  # bits; the decoding table has 2 ** LONGEST_CODE places
 BLOCK_IDS = 1 << 17  # ids in a block, after which the next document starts a new one
 CHECKPOINT_IDS = 1 << 9  # ids between two recorded bit offsets
-MOST_WORDS = 300_000  # remembered at once by a task
+MOST_PIECES = 800_000  # remembered at once by a Python worker
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 ID_TYPE = np.uint16
 
@@ -30,76 +32,86 @@ BLOCK_SCHEMA = (
 )
 
 
-class WordEncoder(dict):
-    """Token ids of single words by the tokenizers library.
+class Remembered(dict):
+    """Results of a function by argument, each computed once."""
 
-    For words of Latin letters, digits and signs, normalising and splitting is
+    def __init__(self, function: Callable[[str], bytes]):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, argument: str) -> bytes:
+        self[argument] = result = self.function(argument)
+        return result
+
+
+class TextEncoder:
+    """Token ids of whole texts by the tokenizers library.
+
+    For texts of Latin letters, digits and signs, normalising and splitting is
     done here, as the tokenizer's file describes it, and the library's model
-    encodes each distinct piece once.  All other words, and those that may hold
-    a special token, go through the whole library.
+    encodes each distinct piece once.  Other texts, and those that may hold a
+    special token, go through the whole library word by word.
     """
 
-    PLAIN = re.compile("[!-~\u00a1-\u012f\u0131-\u024f]+")
+    CHARACTERS = [chr(c) for c in (*range(0x21, 0x7F), *range(0xA1, 0x130), *range(0x131, 0x180))]
+    PLAIN = re.compile(f"[{re.escape(''.join(CHARACTERS))}{WHITE_SPACE}]*")
     STEPS = ["NFC", "Replace", "Lowercase"]
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         settings = json.loads(spec)
-        self.special = re.compile("|".join(re.escape(t["content"]) for t in settings["added_tokens"]) or "(?!)", re.IGNORECASE)
+        self.special = [t["content"].lower() for t in settings["added_tokens"]]
         split, _ = settings["pre_tokenizer"]["pretokenizers"]
         if [n["type"] for n in settings["normalizer"]["normalizers"]] != self.STEPS or split["type"] != "Split":
             raise ValueError("the tokenizer must drop white space, lower case and split by a pattern")
-        self.split = regex.compile(split["pattern"]["Regex"]).findall
+        pattern = split["pattern"]["Regex"]
+        for kind in (r"\p{L}", r"\p{N}"):  # always within brackets, so the characters themselves can stand there
+            pattern = pattern.replace(kind, "".join(c for c in self.CHARACTERS if regex.match(kind, c)))
+        self.split = re.compile(pattern).findall
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         self.names = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
-        self.pieces: dict[str, bytes] = {}
+        self.pieces, self.words = Remembered(self._piece), Remembered(self._word)
 
-    def piece(self, text: str) -> bytes:
-        ids = self.pieces.get(text)
-        if ids is None:
-            name = text if text.isascii() else text.encode().decode("latin-1").translate(self.names)
-            ids = self.pieces[text] = np.array([t.id for t in self.tokenizer.model.tokenize(name)], ID_TYPE).tobytes()
-        return ids
+    def _piece(self, text: str) -> bytes:
+        name = text if text.isascii() else text.encode().decode("latin-1").translate(self.names)
+        return array("H", [t.id for t in self.tokenizer.model.tokenize(name)]).tobytes()
 
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if self.PLAIN.fullmatch(text) and not self.special.search(text):
-            ids = b"".join(map(self.piece, self.split(text.lower())))
-        else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-        self[word] = ids
-        return ids
+    def _word(self, text: str) -> bytes:
+        return array("H", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def clear(self) -> None:
-        super().clear()
-        self.pieces.clear()
+    def encode(self, text: str) -> bytes:
+        for known in (self.pieces, self.words):
+            if len(known) > MOST_PIECES:
+                known.clear()
+        lower = text.lower()
+        if self.PLAIN.fullmatch(text) and not any(t in lower for t in self.special):
+            return b"".join(map(self.pieces.__getitem__, self.split(lower)))
+        return b"".join(map(self.words.__getitem__, filter(None, re.split(f"[{WHITE_SPACE}]+", text))))
 
 
 def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, ids): every whole text's ids by the tokenizers library, then ``end_id``, as ``ID_TYPE`` in a binary.
 
     For tokenizers of at most 65,536 ids that drop white space and never join
-    over it: each word between ASCII white space is encoded once and remembered.
+    over it.  A Python worker keeps its copy of a broadcast value from task to
+    task; the encoder is kept there with the pieces that it knows.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = file.read()
+    kept = docs.sparkSession.sparkContext.broadcast({})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordEncoder(spec)
+        encoder = kept.value.get("encoder") or kept.value.setdefault("encoder", TextEncoder(spec))
         last = ID_TYPE(end_id).tobytes()
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 rows = batch.slice(start, 256)
-                texts = [(t.as_py() or "").encode("utf-8", "replace").split() for t in rows.column(1)]
-                ids = [b"".join([*map(known.__getitem__, words), last]) for words in texts]
+                ids = [encoder.encode(t.as_py() or "") + last for t in rows.column(1)]
                 yield pa.record_batch([rows.column(0), pa.array(ids, pa.binary())], names=["id", "ids"])
-                if len(known) > MOST_WORDS:
-                    known.clear()
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, "id bigint, ids binary")

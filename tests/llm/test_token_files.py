@@ -17,7 +17,7 @@ from tests.llm.test_tokens import odd_texts
 
 def test_files_give_back_the_library_ids_in_order(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = [*odd_texts()[:1500], "ΟΔΥΣΣΕΥΣ Σ ΑΣ", "É é ﬁ", "<|startoftext|>a <|endoftext|>"]
+    texts = [*odd_texts()[:1500], "ΟΔΥΣΣΕΥΣ Σ ΑΣ", "É é ﬁ", "<|startoftext|>a <|endoftext|>", *map("a{}b".format, map(chr, range(1, 0x250)))]
     docs = documents(spark, texts).orderBy(F.rand(1))
     out_dir = fresh_output_folder(spark, "test-token-files")
     token_files.write_token_files(token_files.token_ids(docs, path), out_dir)
