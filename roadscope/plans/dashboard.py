@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from roadscope.operators import breakdown, costs, facets, geo, summary
 from roadscope.operators.numbering import number_rows
 from roadscope.operators.selection import Selection, filter_segments
-from roadscope.schema import AREA_COLUMNS, CONDITION_COLUMNS, LANDED_COLUMNS
-from roadscope.session import fresh_output_folder
+from roadscope.schema import AREA_COLUMNS, CONDITION_COLUMNS, LANDED_COLUMNS, headers_of
+from roadscope.session import fresh_output_folder, saved
 from roadscope.sources.inventory import TYPED_INVENTORY_SQL, read_table, require_rows, typed_inventory
 from roadscope.sources.workbooks import write_workbook_parts
 
@@ -64,6 +64,7 @@ def export_summary(summary_rows: DataFrame, folder: str, format: str = "xlsx") -
         SUMMARY_FILE,
         SUMMARY_SHEET,
         SUMMARY_EXPORT_COLUMNS,
+        headers_of(SUMMARY_EXPORT_COLUMNS),
         order_cols=("is_total", *AREA_COLUMNS),
     )
 
@@ -72,7 +73,7 @@ def village_summary_export(
     spark: SparkSession, folder: str, selection: Selection = Selection(), out_dir: str | None = None
 ) -> DataFrame:
     """Village summary rows of one selection, also written as the summary workbook."""
-    rows = village_summary_rows(spark, folder, selection)
+    rows = saved(village_summary_rows(spark, folder, selection), fresh_output_folder(spark, "village_summary"))
     export_summary(rows, out_dir or fresh_output_folder(spark, "village_summary_export"))
     return rows
 
@@ -133,6 +134,7 @@ def export_raw(rows: DataFrame, folder: str, group_col: str | None = None, forma
         RAW_FILE,
         RAW_SHEET,
         LANDED_COLUMNS,
+        headers_of(LANDED_COLUMNS),
         order_cols=("row_id",),
         group_col=group_col,
         min_workbooks=rows.sparkSession.sparkContext.defaultParallelism,
@@ -143,9 +145,10 @@ def raw_data_tab(
     spark: SparkSession, folder: str, selection: Selection = Selection(), out_dir: str | None = None
 ) -> DataFrame:
     """Selected rows numbered in file order, also written as the raw-data workbook(s)."""
-    rows = filter_segments(inventory(spark, folder), selection)
+    rows = raw_rows(filter_segments(inventory(spark, folder), selection))
+    rows = saved(rows, fresh_output_folder(spark, "raw_rows"))
     export_raw(rows, out_dir or fresh_output_folder(spark, "raw_data_tab"))
-    return raw_rows(rows)
+    return rows
 
 
 def dashboard_run(
@@ -157,7 +160,7 @@ def dashboard_run(
 ) -> DataFrame:
     """One request end to end: select once, deliver every tab from that selection.
 
-    The selected rows are written once to the run folder and every output
+    The selected rows are numbered and written once to the run folder and every output
     reads that copy, so all outputs agree and none re-scans the inventory.
     Writes the summary and raw-data workbooks and the chart, cost, map and
     centre tables; returns the headline figures.  Fails only when the
@@ -165,13 +168,13 @@ def dashboard_run(
     """
     out = out_dir or fresh_output_folder(spark, "dashboard_run")
     source = require_rows(read_table(spark, folder, "segment_rows"), "segment_rows table")
-    filter_segments(typed_inventory(source), selection).write.parquet(f"{out}/selection")
-    rows = spark.read.parquet(f"{out}/selection")
+    rows = saved(raw_rows(filter_segments(typed_inventory(source), selection)), f"{out}/raw_rows")
     workbooks = read_table(spark, folder, "workbook_files")
 
-    export_summary(summary.village_summary_with_total(rows), f"{out}/summary_workbook")
+    export_summary(saved(summary.village_summary_with_total(rows), f"{out}/summary"), f"{out}/summary_workbook")
     export_raw(rows, f"{out}/raw_workbook")
-    summary.summary_cards(summary.headline_figures(rows)).write.parquet(f"{out}/summary_cards")
+    figures = saved(summary.headline_figures(rows), f"{out}/figures")
+    summary.summary_cards(figures).write.parquet(f"{out}/summary_cards")
     breakdown.drilldown_chart(rows, Selection(selection.regency, selection.district, selection.village)).write.parquet(
         f"{out}/drilldown_chart"
     )
@@ -179,8 +182,7 @@ def dashboard_run(
     costs.repair_costs(rows, prices).write.parquet(f"{out}/repair_costs")
     geo.map_features(rows, workbooks).select(*geo.MAP_FEATURE_COLUMNS).write.parquet(f"{out}/map_features")
     geo.map_center(rows).write.parquet(f"{out}/map_center")
-    raw_rows(rows).write.parquet(f"{out}/raw_rows")
-    return summary.headline_figures(rows)
+    return figures
 
 
 __all__ = [

@@ -24,6 +24,14 @@ HEADER_COLUMNS: dict[str, str] = {
     "KETERANGAN": "remarks",
 }
 
+COLUMN_HEADERS: dict[str, str] = {column: header for header, column in HEADER_COLUMNS.items()}
+
+
+def headers_of(columns: tuple[str, ...]) -> list[str]:
+    """The header each column has in a workbook; columns that no delivered sheet has keep their name."""
+    return [COLUMN_HEADERS.get(c, c) for c in columns]
+
+
 # The fourteen headers a workbook must carry, matched exactly, in report order.
 REQUIRED_HEADERS: tuple[str, ...] = (
     "KABUPATEN",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime broadcast of
 # small sides, skew-join splitting, partition coalescing) and UTC timestamps.
@@ -44,3 +44,9 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_output_folder(spark: SparkSession, job: str) -> str:
     """A new, not yet existing folder for one run's outputs under the shared folder."""
     return f"{shared_folder(spark)}/roadscope-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` computed once: written to ``folder`` as Parquet and read back."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

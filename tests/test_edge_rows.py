@@ -243,3 +243,15 @@ def test_full_workbooks_roll_over(spark, scratch):
     files = write_workbook_parts(rows, scratch, "out", "s", ["n"], order_cols=["n"], group_col="g", min_workbooks=3, rows_per_workbook=130)
     assert max(f.rows for f in files) <= 130 and sum(f.rows for f in files) == 1000
     assert len({f.path for f in files}) == len(files)
+
+
+def test_exported_rows_read_back_as_inventory(spark, scratch):
+    from roadscope.plans import dashboard
+    from roadscope.sources.workbooks import read_inventory_workbooks
+
+    edge_segment_rows(spark).write.parquet(f"{scratch}/tables/segment_rows.parquet")
+    exported = dashboard.raw_data_tab(spark, f"{scratch}/tables", out_dir=f"{scratch}/out")
+    back, _ = read_inventory_workbooks(spark, f"{scratch}/out", f"{scratch}/staging")
+    columns = ["segment_name", "pavement", "total_m", "severe_m", "start_lat", "remarks"]
+    cells = lambda df: sorted(map(repr, df.select(*columns).collect()))
+    assert cells(back) == cells(exported)
