@@ -12,6 +12,8 @@ ABS_TOL = 1e-9
 def _plain(value):
     if hasattr(value, "tolist"):
         value = value.tolist()
+    if isinstance(value, dict):
+        value = list(value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_plain(v) for v in value)
     return value
