@@ -1,4 +1,4 @@
-"""Documents that hold test items: rare word sequences find candidates, local alignment decides."""
+"""Documents that hold test items: shared word sequences find candidates, local alignment decides."""
 
 from __future__ import annotations
 
@@ -7,13 +7,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadscope.llm.storage import table, written
 
 SEED_WORDS = 4
-RAREST_OF = 2  # of so many neighbouring sequences of an item, the rarest becomes a seed
 MIN_SCORE = 0.5
 SEED_BLOCK = 1 << 20  # sequences looked for in one pass over the documents
 PART_BYTES = 1 << 20
@@ -119,15 +118,17 @@ def passages(docs: DataFrame, seeds: np.ndarray, reach: int, id_col: str = "doc_
     return rows.mapInArrow(run, "id bigint, passage string, seeds array<bigint>")
 
 
-def alignment_score(passage: str, item: str) -> float:
+def alignment_score(passage: str, item: str, least: float = 0.0) -> float:
     """Best local alignment of the item's words in the passage, as a share of a verbatim copy's score.
 
     Smith-Waterman with 1 for an equal word, -1 for a changed, missing or
-    added one; each row of the table is computed at once.
+    added one; each row of the table is computed at once.  The score is 0
+    without alignment where too few of the item's words occur in the passage
+    to reach ``least``.
     """
     names: dict[str, int] = {}
     theirs, own = (np.array([names.setdefault(w, len(names)) for w in WORD.findall(t.lower())]) for t in (passage, item))
-    if not len(own) or not len(theirs):
+    if not len(own) or not len(theirs) or np.isin(own, theirs).sum() / len(own) < least:
         return 0.0
     columns = np.arange(len(theirs) + 1)
     row, best = np.zeros(len(theirs) + 1, np.int64), 0
@@ -144,10 +145,8 @@ def contaminated(
 ) -> DataFrame:
     """Pairs of a document and a test item (item_id, text) that it holds, verbatim, edited or in part.
 
-    Of every ``RAREST_OF`` neighbouring word sequences of an item, the one in
-    the fewest documents is a seed; so each stretch of an item keeps a seed,
-    even if a third of all documents quote it.  Passages that share a seed
-    with an item are aligned with it.  Returns ``id_col``, item_id and score
+    Every passage that shares a sequence of ``SEED_WORDS`` words with an item
+    is aligned with it, however many documents hold that sequence.  Returns ``id_col``, item_id and score
     (1 for a verbatim copy) from ``min_score`` on, the best score of each
     pair.  Null texts count as empty; items of fewer than ``SEED_WORDS`` words
     are too short to tell and never reported; rows with a null id are skipped.
@@ -163,15 +162,13 @@ def contaminated(
         found = found.union(passages(docs.where(F.col(id_col).isNotNull()), own, size.words or 0, id_col, text_col))
     found = written(found.withColumn("passage_id", F.monotonically_increasing_id()), "decontamination-passages")
     hits = found.select("passage_id", F.explode("seeds").alias("seed"))
-    near = Window.partitionBy("item_id").orderBy("place").rowsBetween(0, RAREST_OF - 1)
-    counted = sequences.join(hits.groupBy("seed").agg(F.count(F.lit(1)).alias("n")), "seed")
-    rare = counted.select("item_id", F.min(F.struct("n", "seed")).over(near)["seed"].alias("seed")).distinct()
-    pairs = hits.join(rare, "seed").select("passage_id", "item_id").distinct()
+    seeds = sequences.select("item_id", "seed").distinct()
+    pairs = hits.join(seeds, "seed").select("passage_id", "item_id").distinct()
     pairs = pairs.join(found, "passage_id").join(items, "item_id").select("id", "item_id", "passage", "text")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [alignment_score(p or "", t or "") for p, t in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            scores = [alignment_score(p or "", t or "", min_score) for p, t in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(scores, pa.float64())], names=["id", "item_id", "score"])
 
     scored = pairs.mapInArrow(align, "id bigint, item_id bigint, score double").where(F.col("score") >= min_score)

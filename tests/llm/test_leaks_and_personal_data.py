@@ -37,6 +37,15 @@ def test_copied_and_edited_items_are_found(spark):
     assert decontamination.contaminated(docs, benchmark.where("false")).count() == 0
 
 
+def test_edited_copies_are_found_beside_verbatim_ones(spark):
+    item = [f"term{i}" for i in range(40)]
+    edited = ["changed" if i % 5 == 4 else word for i, word in enumerate(item)]
+    docs = documents(spark, [" ".join(edited), *[" ".join(item)] * 3])
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    found = {r.doc_id: r.score for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert found == {0: 0.625, 1: 1, 2: 1, 3: 1}
+
+
 def slow_score(passage, item):
     table = [[0] * (len(passage) + 1) for _ in range(len(item) + 1)]
     for i, a in enumerate(item, 1):
