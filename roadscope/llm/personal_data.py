@@ -16,7 +16,8 @@ from roadscope.llm.storage import table, written
 KINDS = ("email", "ip", "card", "phone")
 NOTHING = len(KINDS)  # the label of a mention that is no personal data
 SAMPLE = 50_000  # mentions that the field is fitted on, at most
-SAME = 6.0  # log-potential of equal labels for mentions of the same value
+SAME = float(np.log(1e7))  # log-potential of equal labels for mentions of one value: chance repeats seven digits once in ten million
+DOUBT = 0.02  # share of mentions whose label the patterns may have missed, in samples of any size
 SURE = 0.9  # probability from which a mention is added
 ROUNDS = 10
 
@@ -119,18 +120,20 @@ class Field:
         """From mentions in order; ``follows`` marks those whose predecessor is in the same document.
 
         A mention that no pattern found, but whose value one found elsewhere in
-        the document, has an unknown label and is left out.
+        the document, has an unknown label and is left out.  No pattern matches
+        some shapes at all, so however often they are seen without a label,
+        ``DOUBT`` remains: potentials follow the rates, not the size of the sample.
         """
         size = NOTHING + 1
         told = (labels != NOTHING) | ~np.isin(values, values[labels != NOTHING])
         counts = np.ones((SHAPES, size)) * 0.2
         np.add.at(counts, (shapes[told], labels[told]), 1)
-        self.shape = np.log(counts / counts.sum(axis=1, keepdims=True))
-        pairs = np.ones((size, size))
+        self.shape = np.log((1 - DOUBT) * counts / counts.sum(axis=1, keepdims=True) + DOUBT / size)
+        pairs = np.zeros((size, size))
         both = follows[1:] & told[1:] & told[:-1]
         np.add.at(pairs, (labels[:-1][both], labels[1:][both]), 1)
-        pairs /= pairs.sum()
-        self.next = np.log(pairs / (pairs.sum(axis=1, keepdims=True) * pairs.sum(axis=0)))
+        by_chance = pairs.sum(axis=1, keepdims=True) * pairs.sum(axis=0) / max(pairs.sum(), 1)
+        self.next = np.log((pairs + 1 + DOUBT * by_chance) / (1 + by_chance))
         self.same = SAME * np.eye(size)
 
     def marginals(self, labels: np.ndarray, shapes: np.ndarray, follows: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -100,3 +100,13 @@ def test_repeated_values_get_one_label(spark):
     assert all(got[i].spans.count("phone:") == 2 and got[i].n_phone == 1 for i in range(150, 180))
     assert all(got[i].spans.count(":") == 4 for i in range(150)) and not got[182].spans
     assert personal_data.personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_spans_do_not_depend_on_the_number_of_other_documents(spark):
+    text = "call +1 (212) 555-0100 now. Again: (212) 555-0100."
+    for others in (100, 10_000):
+        rng = random.Random(10)
+        number = lambda: f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
+        texts = [text, *(f"part {number()}" if i % 20 == 0 else f"call +1 {number()} or a{i}@mail.example.com" for i in range(others))]
+        got = {r.doc_id: r.spans for r in personal_data.personal_data(documents(spark, texts)).where("doc_id < 2").collect()}
+        assert got == {0: "phone:5:22,phone:35:49", 1: ""}, others
