@@ -140,17 +140,20 @@ class Field:
         """Probability of each label for each mention, by loopy message passing over all documents at once.
 
         Mentions that a pattern found keep their label.  Skip edges join each
-        mention to the next one of the same value, in ``values`` numbered per
-        document.
+        other mention to the first one of its value that a pattern found, or
+        else to the first one, so a label reaches every repeat in one step.
+        ``values`` are numbered per document.
         """
         alone = self.shape[shapes].copy()
         known = labels != NOTHING
-        alone[known] = -30
+        alone[known] = -1e6  # more than any number of repeats can outweigh
         alone[known, labels[known]] = 0
         after = np.flatnonzero(follows)
-        order = np.lexsort((np.arange(len(values)), values))
-        again = np.flatnonzero(values[order[1:]] == values[order[:-1]])
-        left, right = np.r_[after - 1, order[again]], np.r_[after, order[again + 1]]
+        order = np.lexsort((np.arange(len(values)), ~known, values))
+        _, begins, group = np.unique(values[order], return_index=True, return_inverse=True)
+        first = order[begins[group]]
+        again = np.flatnonzero((order != first) & ~known[order])
+        left, right = np.r_[after - 1, first[again]], np.r_[after, order[again]]
         edges = np.concatenate([np.tile(self.next, (len(after), 1, 1)), np.tile(self.same, (len(again), 1, 1))])
         source, target = np.r_[left, right], np.r_[right, left]
         edges = np.concatenate([edges, edges.transpose(0, 2, 1)])

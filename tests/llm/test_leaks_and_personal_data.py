@@ -110,3 +110,10 @@ def test_spans_do_not_depend_on_the_number_of_other_documents(spark):
         texts = [text, *(f"part {number()}" if i % 20 == 0 else f"call +1 {number()} or a{i}@mail.example.com" for i in range(others))]
         got = {r.doc_id: r.spans for r in personal_data.personal_data(documents(spark, texts)).where("doc_id < 2").collect()}
         assert got == {0: "phone:5:22,phone:35:49", 1: ""}, others
+
+
+def test_every_repeat_of_a_value_gets_its_label(spark):
+    texts = [f"call +1 (212) 555-{i:04}." + f" Again: (212) 555-{i:04}." * n for i, n in enumerate([1, 39, 500] + [0] * 50)]
+    texts += [f"part (300) 555-{i:04}" for i in range(20)]
+    got = {r.doc_id: r.spans for r in personal_data.personal_data(documents(spark, texts)).collect()}
+    assert [got[i].count("phone:") for i in range(4)] == [2, 40, 501, 1] and not got[60]
