@@ -15,9 +15,8 @@ from roadscope.llm.storage import table, written
 
 KINDS = ("email", "ip", "card", "phone")
 NOTHING = len(KINDS)  # the label of a mention that is no personal data
-SAMPLE = 50_000  # mentions that the field is fitted on, at most
 SAME = float(np.log(1e7))  # log-potential of equal labels for mentions of one value: chance repeats seven digits once in ten million
-DOUBT = 0.02  # share of mentions whose label the patterns may have missed, in samples of any size
+DOUBT = 0.02  # share of mentions whose label the patterns may have missed, however many there are
 SURE = 0.9  # probability from which a mention is added
 ROUNDS = 10
 
@@ -116,22 +115,16 @@ def document_mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 class Field:
     """Potentials of the random field: label by shape, and labels of neighbouring mentions."""
 
-    def __init__(self, labels: np.ndarray, shapes: np.ndarray, follows: np.ndarray, values: np.ndarray):
-        """From mentions in order; ``follows`` marks those whose predecessor is in the same document.
+    def __init__(self, counts: np.ndarray, pairs: np.ndarray):
+        """From how often each shape has each label, and how often each label follows each other.
 
-        A mention that no pattern found, but whose value one found elsewhere in
-        the document, has an unknown label and is left out.  No pattern matches
-        some shapes at all, so however often they are seen without a label,
-        ``DOUBT`` remains: potentials follow the rates, not the size of the sample.
+        No pattern matches some shapes at all, so however often they are seen
+        without a label, ``DOUBT`` remains: potentials follow the rates, not
+        the number of mentions.
         """
         size = NOTHING + 1
-        told = (labels != NOTHING) | ~np.isin(values, values[labels != NOTHING])
-        counts = np.ones((SHAPES, size)) * 0.2
-        np.add.at(counts, (shapes[told], labels[told]), 1)
+        counts = counts + 0.2
         self.shape = np.log((1 - DOUBT) * counts / counts.sum(axis=1, keepdims=True) + DOUBT / size)
-        pairs = np.zeros((size, size))
-        both = follows[1:] & told[1:] & told[:-1]
-        np.add.at(pairs, (labels[:-1][both], labels[1:][both]), 1)
         by_chance = pairs.sum(axis=1, keepdims=True) * pairs.sum(axis=0) / max(pairs.sum(), 1)
         self.next = np.log((pairs + 1 + DOUBT * by_chance) / (1 + by_chance))
         self.same = SAME * np.eye(size)
@@ -139,6 +132,7 @@ class Field:
     def marginals(self, labels: np.ndarray, shapes: np.ndarray, follows: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Probability of each label for each mention, by loopy message passing over all documents at once.
 
+        ``follows`` marks mentions whose predecessor is in the same document.
         Mentions that a pattern found keep their label.  Skip edges join each
         other mention to the first one of its value that a pattern found, or
         else to the first one, so a label reaches every repeat in one step.
@@ -180,18 +174,42 @@ def _graph(rows: list[list[dict]]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return labels, shapes, follows.astype(bool), values
 
 
+def fitted(found: DataFrame) -> Field:
+    """The field of all ``mentions``, counted in their tasks; the counts have a fixed size.
+
+    A mention that no pattern found, but whose value one found elsewhere in
+    the document, has an unknown label and is left out.
+    """
+    size = NOTHING + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels, shapes, follows, values = _graph(batch.column(0).to_pylist())
+            told = (labels != NOTHING) | ~np.isin(values, values[labels != NOTHING])
+            both = follows[1:] & told[1:] & told[:-1]
+            places = np.r_[shapes[told] * size + labels[told], (SHAPES + labels[:-1][both]) * size + labels[1:][both]]
+            place, n = np.unique(places, return_counts=True)
+            yield pa.record_batch([pa.array(place, pa.int64()), pa.array(n, pa.int64())], names=["place", "n"])
+
+    sums = found.select("mentions").mapInArrow(run, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros((SHAPES + size) * size)
+    counts[sums["place"].to_numpy(np.int64)] = sums["n"].to_numpy(np.float64)
+    counts = counts.reshape(-1, size)
+    return Field(counts[:SHAPES], counts[SHAPES:])
+
+
 def joined(spans: list[Span]) -> str:
     """``kind:start:end`` of each span, comma-joined."""
     return ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in spans)
 
 
-def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE) -> DataFrame:
+def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Spans of e-mail addresses, IP addresses, card and phone numbers in every whole text.
 
     The patterns' matches always stay.  The field adds looser mentions, such
     as a phone number without its country code, where their shape and the
     labels of the same value elsewhere in the document make a kind at least
-    ``SURE``.  It is fitted on the mentions of at most ``sample`` documents.
+    ``SURE``.  It is fitted on the mentions of all documents.
 
     Returns one row per input row: ``id_col``, n_email, n_ip, n_card, n_phone
     and base_sha256 for the patterns' matches, spans for all.  Positions are
@@ -199,8 +217,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     are ignored.
     """
     found = written(document_mentions(docs, id_col, text_col), "personal-data")
-    chosen = found.where(F.size("mentions") > 0).orderBy(F.xxhash64("id"), "id").limit(sample).select("mentions")
-    field = Field(*_graph([[m.asDict() for m in r.mentions[:100]] for r in chosen.toLocalIterator()]))
+    field = fitted(found)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -117,3 +117,10 @@ def test_every_repeat_of_a_value_gets_its_label(spark):
     texts += [f"part (300) 555-{i:04}" for i in range(20)]
     got = {r.doc_id: r.spans for r in personal_data.personal_data(documents(spark, texts)).collect()}
     assert [got[i].count("phone:") for i in range(4)] == [2, 40, 501, 1] and not got[60]
+
+
+def test_the_field_counts_every_mention(spark):
+    text = "part 555-0000 7 " * 150 + "a@mail.example.com"
+    found = personal_data.document_mentions(documents(spark, [text]))
+    field = personal_data.fitted(found)
+    assert field.shape[0, 0] > -0.7 > field.shape[0, 1]
