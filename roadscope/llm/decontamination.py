@@ -17,18 +17,26 @@ MIN_SCORE = 0.5
 SEED_BLOCK = 1 << 20  # sequences looked for in one pass over the documents
 PART_BYTES = 1 << 20
 
-WORD = re.compile(r"\w+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces: each of their characters is a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+WORD = re.compile(rf"[^\W{UNSPACED}]+|(?!\W)[{UNSPACED}]")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
 PLACES = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
 TABLE_BITS = 22
 
 
+def plain(text: str | None) -> bytes:
+    """The lower-cased text in UTF-8, with every word of ``WORD`` set apart by ASCII signs."""
+    text = (text or "").lower()
+    return (text if text.isascii() else " ".join(WORD.findall(text))).encode("utf-8", "replace")
+
+
 class Sequences:
     """Hashes of all word sequences of many texts at once.
 
     A word is a run of letters, digits, underscores and non-ASCII characters
-    of the lower-cased text.  Its hash is a polynomial over its bytes, taken
+    of a text from :func:`plain`.  Its hash is a polynomial over its bytes, taken
     from one running sum over all texts.
     """
 
@@ -64,7 +72,7 @@ def item_sequences(items: DataFrame, id_col: str = "item_id", text_col: str = "t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = Sequences()
         for batch in batches:
-            texts = [(t or "").lower().encode("utf-8", "replace") for t in batch.column(1).to_pylist()]
+            texts = [plain(t) for t in batch.column(1).to_pylist()]
             seeds, owner, place, _ = sequences.hashes(texts)
             columns = [batch.column(0).take(pa.array(owner)), pa.array(place), pa.array(seeds.view(np.int64))]
             yield pa.record_batch(columns, names=["item_id", "place", "seed"])
@@ -107,7 +115,7 @@ def passages(docs: DataFrame, seeds: np.ndarray, reach: int, id_col: str = "doc_
             ids, texts, size = [], [], 0
             for i, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids.append(i)
-                texts.append((text.as_py() or "").lower().encode("utf-8", "replace"))
+                texts.append(plain(text.as_py()))
                 size += len(texts[-1])
                 if size > PART_BYTES:
                     yield found(ids, texts)
@@ -154,12 +162,12 @@ def contaminated(
     items = items.where("item_id is not null").groupBy("item_id", "text").agg(F.count(F.lit(1)).alias("rows"))
     items = written(items.select("item_id", "text"), "decontamination-items")
     sequences = written(item_sequences(items), "decontamination-items")
-    size = items.agg(F.max(F.size(F.split("text", r"\s+"))).alias("words"), F.count(F.lit(1))).first()
+    longest = sequences.groupBy("item_id").count().agg(F.max("count")).first()[0] or 0
     blocks = -(-sequences.count() // SEED_BLOCK)
     found = docs.sparkSession.createDataFrame([], "id bigint, passage string, seeds array<bigint>")
     for block in range(blocks):
         own = sequences.where(F.pmod("seed", F.lit(blocks)) == block).select("seed").distinct().toPandas()["seed"].to_numpy()
-        found = found.union(passages(docs.where(F.col(id_col).isNotNull()), own, size.words or 0, id_col, text_col))
+        found = found.union(passages(docs.where(F.col(id_col).isNotNull()), own, longest + SEED_WORDS, id_col, text_col))
     found = written(found.withColumn("passage_id", F.monotonically_increasing_id()), "decontamination-passages")
     hits = found.select("passage_id", F.explode("seeds").alias("seed"))
     seeds = sequences.select("item_id", "seed").distinct()

@@ -46,6 +46,14 @@ def test_edited_copies_are_found_beside_verbatim_ones(spark):
     assert found == {0: 0.625, 1: 1, 2: 1, 3: 1}
 
 
+def test_items_in_scripts_without_spaces_are_found(spark):
+    items = ["敏捷的棕色狐狸跳过了那只懒惰的狗，然后回家睡觉。", "แมวสีดำนอนอยู่บนเก้าอี้ในห้องครัว", "猫は台所の椅子の上で静かに眠っています"]
+    docs = documents(spark, [f"前言{items[0].replace('，', '、')}结尾", f"ก่อน {items[1]}", f"Note: {items[2]}!", "今天的天气很好，我们去公园散步"])
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id, r.score) for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert found == {(0, 0, 1), (1, 1, 1), (2, 2, 1)}
+
+
 def slow_score(passage, item):
     table = [[0] * (len(passage) + 1) for _ in range(len(item) + 1)]
     for i, a in enumerate(item, 1):
