@@ -8,6 +8,24 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's index in a partition in its low 33 bits
 
 
+def _in_slices(df: DataFrame, order_col: str, keys: list[str], num_partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``(*keys, order_col)``, with ``_part`` and ``_pos``, their place in it.
+
+    One key holding a third of the table still spreads over many tasks.  The
+    rows are checkpointed to the session's checkpoint folder, so their places
+    stay fixed however often the plan is read and whichever executor is lost.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys, order_col).sortWithinPartitions(*keys, order_col)
+    tagged = ranged.withColumn("_tag", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return tagged.withColumns(
+        {
+            "_part": F.shiftright(F.col("_tag"), _LOCAL_BITS),
+            "_pos": F.col("_tag").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
+        }
+    ).drop("_tag")
+
+
 def number_rows(
     df: DataFrame,
     order_col: str = "row_id",
@@ -17,26 +35,11 @@ def number_rows(
 ) -> DataFrame:
     """Number rows 1..n by increasing ``order_col`` (per ``partition_cols``), with no gap.
 
-    The rows are range-partitioned and sorted on ``(*partition_cols,
-    order_col)``, so one partition key holding a third of the table still
-    spreads over many tasks.  Each row is tagged with its range partition and
-    its position inside it (``monotonically_increasing_id``), and the tagged
-    rows are checkpointed to the session's checkpoint folder so the tags stay
-    fixed however often the plan is read and whichever executor is lost.  A
-    small table of per-(range partition, key) counts gives each slice its
-    offset.  ``order_col`` must be unique within a partition key.
+    Rows lie in sorted slices; a small table of per-(slice, key) counts gives
+    each slice its offset.  ``order_col`` must be unique within a partition key.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(partition_cols)
-    ranged = df.repartitionByRange(n, *keys, order_col).sortWithinPartitions(*keys, order_col)
-    tagged = ranged.withColumn("_tag", F.monotonically_increasing_id()).checkpoint(eager=True)
-    tagged = tagged.withColumns(
-        {
-            "_part": F.shiftright(F.col("_tag"), _LOCAL_BITS),
-            "_pos": F.col("_tag").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
-        }
-    )
+    tagged = _in_slices(df, order_col, keys, num_partitions)
     slices = tagged.groupBy("_part", *keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
@@ -44,4 +47,21 @@ def number_rows(
     offsets = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
     joined = tagged.join(offsets, ["_part", *keys], "inner")
     row_no = F.col("_offset") + (F.col("_pos") - F.col("_first")) + F.lit(1)
-    return joined.withColumn(out_col, row_no.cast("bigint")).drop("_tag", "_part", "_pos", "_first", "_offset")
+    return joined.withColumn(out_col, row_no.cast("bigint")).drop("_part", "_pos", "_first", "_offset")
+
+
+def running_totals(df: DataFrame, value_col: str, order_col: str, partition_cols: tuple[str, ...], out_col: str) -> DataFrame:
+    """Add up a decimal ``value_col`` by increasing ``order_col``, per ``partition_cols``, up to and including each row.
+
+    Works like :func:`number_rows`: sums within sorted slices plus each slice's
+    offset, so no task holds a whole partition key.
+    """
+    keys = list(partition_cols)
+    tagged = _in_slices(df, order_col, keys)
+    total = df.schema[value_col].dataType
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    slices = tagged.groupBy("_part", *keys).agg(F.sum(value_col).alias("_sum"))
+    offsets = slices.withColumn("_offset", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).drop("_sum")
+    so_far = Window.partitionBy("_part", *keys).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    summed = tagged.withColumn("_so_far", F.sum(value_col).over(so_far)).join(offsets, ["_part", *keys])
+    return summed.withColumn(out_col, (F.col("_offset") + F.col("_so_far")).cast(total)).drop("_part", "_pos", "_so_far", "_offset")

@@ -28,14 +28,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def typed_inventory(segment_rows: DataFrame) -> DataFrame:
+def typed_inventory(segment_rows: DataFrame, *cells: Column) -> DataFrame:
     """Delivered rows as typed inventory rows.
 
     Text columns stay exactly as delivered (nothing trimmed or re-cased),
     ``source_no`` is the office's serial number and the ten number cells are
     parsed by :func:`parse_number`.  A column the input lacks is NULL.  This is
     a pure projection, so Catalyst prunes the parsing of unused columns and
-    pushes filters on text columns into the scan.
+    pushes filters on text columns into the scan.  ``cells`` are further
+    columns to take from the delivered rows as they are.
     """
     present = set(segment_rows.columns)
 
@@ -51,6 +52,7 @@ def typed_inventory(segment_rows: DataFrame) -> DataFrame:
         *[text(c).alias(c) for c in TEXT_COLUMNS],
         *[(parse_number(c) if c in present else F.lit(None).cast("double")).alias(c) for c in NUMBER_COLUMNS],
         text("remarks").alias("remarks"),
+        *cells,
     )
 
 

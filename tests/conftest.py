@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("segment_rows", "workbook_files", "view_requests", "price_scenarios")
+TABLES = ("segment_rows", "workbook_files", "view_requests", "price_scenarios", "pending_rows", "repair_budgets")
 
 
 @pytest.fixture(scope="session")
