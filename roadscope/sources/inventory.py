@@ -127,9 +127,9 @@ def workbook_header_check(workbook_files: DataFrame, segment_rows: DataFrame) ->
     return report.withColumn("status", status)
 
 
-def accepted_workbooks(workbook_files: DataFrame) -> DataFrame:
-    """File names of listed workbooks whose headers hold all required headers."""
-    return workbook_files.where(F.size(missing_headers(F.col("headers"))) == 0).select("file_name")
+def accepted_workbooks(workbook_files: DataFrame, *columns: str) -> DataFrame:
+    """File names (and further ``columns``) of listed workbooks whose headers hold all required headers."""
+    return workbook_files.where(F.size(missing_headers(F.col("headers"))) == 0).select("file_name", *columns)
 
 
 def split_by_headers(segment_rows: DataFrame, workbook_files: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -9,6 +9,7 @@ doubled across restarts.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,3 +49,9 @@ def read_committed(spark: SparkSession, root: str, schema: str) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
+
+
+def newest_committed(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """The finished folder of the latest batch, or of the latest one before batch ``before``."""
+    folders = {int(re.search(r"/batch=(\d+)/", f)[1]): f for f in committed_batches(spark, root)}
+    return max(((b, f) for b, f in folders.items() if before is None or b < before), default=(None, None))[1]
