@@ -54,8 +54,8 @@ def repeated_window_words(found: Column) -> Column:
 
 
 def line_hash(line: Column) -> Column:
-    """What lines share that are equal but for case, digits and white space."""
-    return F.xxhash64(F.regexp_replace(F.lower(line), r"[ \t-\r0-9]+", ""))
+    """What lines share that are equal but for case and white space."""
+    return F.xxhash64(F.regexp_replace(F.lower(line), f"{SPACE}+", ""))
 
 
 def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:

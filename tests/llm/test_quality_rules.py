@@ -43,8 +43,8 @@ def test_figures_match_plain_python(spark):
 
 def test_lines_of_too_many_texts_are_boilerplate(spark):
     own = lambda i: " ".join(f"w{i}x{k}" for k in range(25))
-    menu, notice = "HOME | Page 17 | about us and our many partners in all towns of the region", "All rights reserved"
-    texts = [f"{menu.replace('17', str(i))}\n{own(i)}\n{notice}" for i in range(11)]  # the menu differs by number only
+    menu, notice = "HOME | Page one | about us and our many partners in all towns of the region", "All rights reserved"
+    texts = [f"{menu.upper() if i % 2 else menu}\n{own(i)}\n{notice}" for i in range(11)]
     texts += [f"{menu}\n{notice}\n" + own(50)[:20], own(60), own(60) + "\n" + notice] + [own(70)] * 15 + [None]
     docs = documents(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") != 13, F.col("doc_id")))
     got = {r.doc_id: r.kept for r in quality_rules.judged(docs, most_documents=10).collect()}
