@@ -47,7 +47,8 @@ def placed(leaves: DataFrame) -> DataFrame:
     the leaves themselves are not sorted.  Rows that share an id share a place.
     """
     leaves = leaves.withColumn("word", F.shiftright("id", WORD_BITS))
-    bit = F.expr(f"shiftleft(1L, cast(id & {(1 << WORD_BITS) - 1} AS int))")
+    place = f"cast(id & {(1 << WORD_BITS) - 1} AS int)"
+    bit, lower_bits = F.expr(f"shiftleft(1L, {place})"), F.expr(f"~shiftleft(-1L, {place})")
     words = leaves.groupBy("tree", "word").agg(F.bit_or(bit).alias("bits")).withColumn("chunk", F.shiftright("word", CHUNK_BITS))
     chunks = words.groupBy("tree", "chunk").agg(F.sum(F.bit_count("bits")).alias("ids"))
     earlier = Window.partitionBy("tree").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -56,7 +57,7 @@ def placed(leaves: DataFrame) -> DataFrame:
     )
     inside = Window.partitionBy("tree", "chunk").orderBy("word").rowsBetween(Window.unboundedPreceding, -1)
     words = words.withColumn("before_word", F.coalesce(F.sum(F.bit_count("bits")).over(inside), F.lit(0))).join(chunks, ["tree", "chunk"])
-    rank = F.col("before_chunk") + F.col("before_word") + F.bit_count(F.col("bits").bitwiseAND(bit - 1))
+    rank = F.col("before_chunk") + F.col("before_word") + F.bit_count(F.col("bits").bitwiseAND(lower_bits))
     found = leaves.join(words, ["tree", "word"]).withColumn("at", rank.cast("bigint"))
     return found.drop("word", "chunk", "bits", "before_chunk", "before_word")
 

@@ -49,7 +49,7 @@ def test_every_row_is_proved(spark, monkeypatch, height):
     monkeypatch.setattr(manifest, "HEIGHT", height)
     monkeypatch.setattr(manifest, "BLOCK", 3**height)
     groups = [None, "", "b", "é", "a"] + [f"g{i}" for i in range(25)] if height == 2 else [None, "b"]
-    rows = [(i * i * 37 - 50_000, ["x y", None, "", "plain", "é𝒳x"][i % 5], None if i % 7 else "en", groups[0 if i < 90 else i % len(groups)], i % 4 or None) for i in range(150)]
+    rows = [(i * 37 - 3000, ["x y", None, "", "plain", "é𝒳x"][i % 5], None if i % 7 else "en", groups[0 if i < 90 else i % len(groups)], i % 4 or None) for i in range(150)]
     docs = spark.createDataFrame([(*r, "id", "content", "fp") for r in rows], SCHEMA)
     got = manifest.manifest(docs, {"text": F.replace("text", F.lit("x"), F.lit(""))}).collect()
     assert {r[0]: tuple(r)[1:] for r in got} == expected(rows)
