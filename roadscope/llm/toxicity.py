@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadscope.llm.storage import table, written
 
-VOCABULARY = 2047  # words with a place of their own in the models; all others share one
-SURE = 4.0
+MOST_TEXTS = 200_000  # labelled texts to learn from; the models and the words they know grow with them
+SURE = 3.0  # standard errors
 THRESHOLD = 0.3
 RIDGE = 1e-3
 BIN = 1 / 256  # width of the ratio bins that the calibration is fitted on
 
-WORD = re.compile(r"\w+")
+WORD = regex.compile(r"[\w\p{M}]+")
 
 
 def word_ids(text: str | None, places: dict[str, int]) -> np.ndarray:
@@ -29,32 +29,35 @@ def word_ids(text: str | None, places: dict[str, int]) -> np.ndarray:
     return np.array([0, *map(places.get, words, repeat(0))] if words else [], np.int64)
 
 
-def vocabulary(labelled: DataFrame, size: int = VOCABULARY) -> dict[str, int]:
-    """The words whose share of texts differs most surely between toxic and ordinary texts, numbered from 1.
+def vocabulary(labelled: DataFrame) -> dict[str, int]:
+    """The words whose share of texts differs surely between toxic and ordinary texts, numbered from 1.
 
-    A word counts only if the difference is at least ``SURE`` standard errors:
-    by chance alone, many of the countless rare words differ by less.
+    A word counts if it is in three texts or more and the difference is at
+    least ``SURE`` standard errors: an insult that only three toxic texts use
+    does where one text in five is toxic.  With all words in the models, the
+    countless ones that differ by chance outweigh the few that tell.
     """
     sizes = labelled.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("texts")).first()
     toxic, ordinary = sizes.toxic or 0, sizes.texts - (sizes.toxic or 0)
     if not toxic or not ordinary:
         return {}
-    found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)(\w+)")))
-    words = labelled.select("toxic", F.explode(found).alias("word")).groupBy("word")
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for toxic, text in zip(batch.column(0), batch.column(1)):
+                words = list(set(WORD.findall((text.as_py() or "").lower())))
+                yield pa.record_batch([pa.array([toxic.as_py()] * len(words), pa.int32()), pa.array(words, pa.string())], names=["toxic", "word"])
+
+    words = labelled.select("toxic", "text").mapInArrow(found, "toxic int, word string").groupBy("word")
     words = words.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("texts")).where("texts > 2")
     overall = (F.col("texts") + 1) / (sizes.texts + 2)
     error = F.sqrt(overall * (1 - overall) * (1 / toxic + 1 / ordinary))
     sure = F.abs(F.col("toxic") / toxic - (F.col("texts") - F.col("toxic")) / ordinary) / error
-    top = words.select("word", sure.alias("sure")).where(F.col("sure") >= SURE).orderBy(F.desc("sure"), "word").limit(size)
-    return {r.word: i + 1 for i, r in enumerate(top.collect())}
+    return {r.word: i + 1 for i, r in enumerate(words.where(sure >= SURE).select("word").orderBy("word").collect())}
 
 
-def pair_counts(labelled: DataFrame, places: dict[str, int]) -> np.ndarray:
-    """How often each word follows each other word, as [toxic, context, word].
-
-    All labelled texts are counted in their tasks and summed by Spark; the
-    result has a fixed size, given by the vocabulary.
-    """
+def pair_counts(labelled: DataFrame, places: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of neighbouring words, as context x size + word, and how often it occurs: [toxic, pair]."""
     size = len(places) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,41 +70,68 @@ def pair_counts(labelled: DataFrame, places: dict[str, int]) -> np.ndarray:
             yield pa.record_batch([pa.array(key), pa.array(n)], names=["pair", "n"])
 
     sums = labelled.select("toxic", "text").mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    rows = sums.toPandas()
-    counts = np.zeros(2 * size * size)
-    counts[rows["pair"].to_numpy(np.int64)] = rows["n"].to_numpy(np.float64)
-    return counts.reshape(2, size, size)
+    rows = sums.toPandas().astype(np.int64)
+    toxic, pair = np.divmod(rows["pair"].to_numpy(), size * size)
+    pairs, at = np.unique(pair, return_inverse=True)
+    counts = np.zeros((2, len(pairs)))
+    counts[toxic, at] = rows["n"]
+    return pairs, counts
+
 
+@dataclass
+class PairRatios:
+    """log P(word | context, toxic) - log P(word | context, ordinary), for any pair of words."""
+
+    pairs: np.ndarray
+    known: np.ndarray  # of the pairs that a text has
+    context: np.ndarray  # what the context and the word add up to in all others
+    word: np.ndarray
+
+    def of(self, ids: np.ndarray) -> np.ndarray:
+        context, word = ids[:-1], ids[1:]
+        pair = context * len(self.word) + word
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.known[at], self.context[context] + self.word[word])
 
-def log_ratios(counts: np.ndarray) -> np.ndarray:
-    """log P(word | context, toxic) - log P(word | context, ordinary) for every pair.
+
+def log_ratios(pairs: np.ndarray, counts: np.ndarray, size: int) -> PairRatios:
+    """Compare the two classes' models.
 
     Each class has an interpolated Kneser-Ney model of word pairs: discounted
     counts, then the number of contexts a word has in the class, then its
     number of contexts in both classes together.  The last step is shared, so
     an expression that neither class knows speaks for neither.
     """
-    def interpolated(own: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    context, word = np.divmod(pairs, size)
+
+    def discounted(own: np.ndarray) -> tuple[np.ndarray, float]:
         once, twice = (own == 1).sum(), (own == 2).sum()
         discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
-        total = own.sum(axis=-1, keepdims=True)
-        left = np.where(total > 0, discount * (own > 0).sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1)
-        return np.maximum(own - discount, 0) / np.maximum(total, 1) + left * lower
+        return np.maximum(own - discount, 0), discount
 
-    shared = (counts.sum(axis=0) > 0).sum(axis=0) + 1.0
+    shared = np.bincount(word, minlength=size) + 1.0
     shared /= shared.sum()
-    toxic, ordinary = (
-        np.log(interpolated(own, interpolated((own > 0).sum(axis=0).astype(float), shared))) for own in (counts[1], counts[0])
-    )
-    return (toxic - ordinary).astype(np.float32)
+    known, left, lower = [], [], []
+    for own in counts:
+        contexts = np.bincount(word, own > 0, size)
+        kept, discount = discounted(contexts)
+        rest = discount * (contexts > 0).sum() / contexts.sum() if contexts.sum() else 1.0
+        lower.append(kept / max(contexts.sum(), 1) + rest * shared)
+        kept, discount = discounted(own)
+        total, followers = np.bincount(context, own, size), np.bincount(context, own > 0, size)
+        left.append(np.where(total > 0, discount * followers / np.maximum(total, 1), 1))
+        known.append(np.log(kept / np.maximum(total, 1)[context] + left[-1][context] * lower[-1][word]))
+    differ = lambda of_class: of_class[1] - of_class[0]
+    last = np.iinfo(np.int64).max  # no pair is as large, so every search ends at a pair
+    return PairRatios(np.append(pairs, last), np.append(differ(known), 0), differ(np.log(left)), differ(np.log(lower)))
 
 
 @dataclass
 class ToxicityModel:
-    """What scoring needs: its size depends on the vocabulary alone."""
+    """What scoring needs: its size depends on the words that tell the classes apart."""
 
     places: dict[str, int]
-    ratios: np.ndarray
+    ratios: PairRatios
     slope: float
     offset: float
     base_rate: float
@@ -111,21 +141,20 @@ class ToxicityModel:
         return F.coalesce(1 / (1 + F.exp(-(ratio * self.slope + self.offset))), F.lit(self.base_rate))
 
 
-def with_ratios(docs: DataFrame, places: dict[str, int], ratios: np.ndarray, keep: list[str], text_col: str = "text") -> DataFrame:
+def with_ratios(docs: DataFrame, places: dict[str, int], ratios: PairRatios, keep: list[str], text_col: str = "text") -> DataFrame:
     """The columns ``keep`` and toxicity_ratio: the log-likelihood ratio of every whole text per word.
 
     The ratio is null for a text without words.
     """
-    size = len(ratios)
-    model = docs.sparkSession.sparkContext.broadcast(ratios.ravel())
+    model = docs.sparkSession.sparkContext.broadcast((places, ratios))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat = model.value
+        places, ratios = model.value
         for batch in batches:
             found = []
             for text in batch.column(batch.num_columns - 1):
                 ids = word_ids(text.as_py(), places)
-                found.append(float(flat[ids[:-1] * size + ids[1:]].mean(dtype=np.float64)) if len(ids) else None)
+                found.append(float(ratios.of(ids).mean()) if len(ids) else None)
             columns = [*batch.columns[:-1], pa.array(found, pa.float64())]
             yield pa.record_batch(columns, names=[*batch.schema.names[:-1], "toxicity_ratio"])
 
@@ -148,8 +177,13 @@ def _calibrated(scored: DataFrame) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
-    """Train on every document of ``docs`` that ``labels`` marks as toxic (1) or not (0).
+def fit(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_texts: int = MOST_TEXTS
+) -> ToxicityModel:
+    """Train on the documents of ``docs`` that ``labels`` marks as toxic (1) or not (0).
+
+    Of more than ``most_texts`` labelled documents, about that many are taken,
+    by a hash of their text; this bounds the models, which every task loads.
 
     Labels may repeat; a document that any of them marks as toxic is toxic.
     Null ids and null labels are left out.  With one kind of label only, every
@@ -158,9 +192,11 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     marks = labels.where("toxic is not null").groupBy(F.col(id_col).alias("_id")).agg((F.max("toxic") > 0).cast("int").alias("toxic"))
     texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     # Labels grow with the documents, so they are never sent to every task, however few they are now.
-    labelled = written(texts.hint("merge").join(marks, "_id").select("toxic", "text"), "toxicity-labelled")
+    share = min(1.0, most_texts / max(marks.count(), 1))
+    taken = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000
+    labelled = written(texts.where(taken).hint("merge").join(marks, "_id").select("toxic", "text"), "toxicity-labelled")
     places = vocabulary(labelled)
-    ratios = log_ratios(pair_counts(labelled, places))
+    ratios = log_ratios(*pair_counts(labelled, places), len(places) + 1)
     sizes = labelled.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("texts")).first()
     base_rate = ((sizes.toxic or 0) + 0.5) / (sizes.texts + 1)
     if places:
@@ -179,8 +215,10 @@ def scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_c
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """``docs`` less the documents predicted to be toxic, all columns kept."""
-    scored = with_ratios(docs, model.places, model.ratios, docs.columns, text_col)
-    return scored.where(model.score(F.col("toxicity_ratio")) < THRESHOLD).drop("toxicity_ratio")
+    own = [f"c{i}" for i in range(len(docs.columns))]  # names that no added column has
+    scored = with_ratios(docs.toDF(*own), model.places, model.ratios, own, own[docs.columns.index(text_col)])
+    clean = scored.where(model.score(F.col("toxicity_ratio")) < THRESHOLD)
+    return clean.select(*[F.col(c).alias(name) for c, name in zip(own, docs.columns)])
 
 
 def is_held_out(id_col: Column) -> Column:

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roadscope.llm import toxicity
 from tests.llm.helpers import SCHEMA, documents
@@ -61,9 +62,45 @@ def test_without_toxic_labels_every_text_is_ordinary(spark):
 
 
 def test_pairs_no_class_knows_speak_for_neither():
-    counts = np.zeros((2, 3, 3))
-    counts[1, 0, 1] = 50
-    counts[0, 0, 2] = 50
-    ratios = toxicity.log_ratios(counts)
-    assert ratios[0, 1] > 2 and ratios[0, 2] < -2
-    assert np.allclose(ratios[0, 0], 0, atol=0.1)
+    ratios = toxicity.log_ratios(np.array([1, 2]), np.array([[0, 50], [50, 0]]), 3)
+    assert ratios.of(np.array([0, 1])) > 2 and ratios.of(np.array([0, 2])) < -2
+    assert np.allclose(ratios.of(np.array([0, 0])), 0, atol=0.1)
+
+
+def test_ratios_are_those_of_two_kneser_ney_models():
+    rng = np.random.default_rng(6)
+    grid = rng.poisson(0.4, (2, 12, 12)) * rng.integers(0, 4, (2, 12, 12))
+    pairs = np.flatnonzero(grid.sum(axis=0))
+    ratios = toxicity.log_ratios(pairs, grid.reshape(2, -1)[:, pairs], 12)
+    discount = lambda counts: min(max((counts == 1).sum() / max((counts == 1).sum() + 2 * (counts == 2).sum(), 1), 0.1), 0.9)
+    shared = (grid.sum(axis=0) > 0).sum(axis=0) + 1
+
+    def probability(own: np.ndarray, context: int, word: int) -> float:
+        contexts = (own > 0).sum(axis=0)
+        d = discount(contexts)
+        lower = max(contexts[word] - d, 0) / contexts.sum() + d * (contexts > 0).sum() / contexts.sum() * shared[word] / shared.sum()
+        d, total = discount(own), own[context].sum()
+        return lower if not total else max(own[context, word] - d, 0) / total + d * (own[context] > 0).sum() / total * lower
+
+    for context in range(12):
+        for word in range(12):
+            expected = np.log(probability(grid[1], context, word) / probability(grid[0], context, word))
+            assert np.isclose(ratios.of(np.array([context, word]))[0], expected)
+
+
+def test_rare_insults_and_words_with_marks_are_learnt(spark):
+    # Invented insults, each in three toxic texts out of 2,000; some are written with combining marks.
+    rng = random.Random(8)
+    insults = [f"{a}{i}" for i in range(33) for a in ("zorg", "हिन्दी", "e\u0301k")]
+    plain = [f"word{i}" for i in range(400)]
+    text = lambda *more: " ".join(rng.sample([*rng.choices(plain, k=30), *more], 30 + len(more)))
+    toxic = [text(*[insults[(i + k * 7) % len(insults)]] * 2) for k in range(3) for i in range(len(insults))]
+    toxic += [text("common", "common") for _ in range(60)]
+    texts = toxic + [text() for _ in range(2000 - len(toxic))]
+    labels = spark.createDataFrame([(i, int(i < len(toxic))) for i in range(len(texts))], "doc_id bigint, toxic int")
+    model = toxicity.fit(documents(spark, texts), labels)
+    new = documents(spark, [text(insult, insult) for insult in insults] + [text() for _ in range(100)]).withColumn("toxicity_ratio", F.lit(1))
+    clean = toxicity.without_toxic(new, model)
+    kept = {r.doc_id for r in clean.collect()}
+    assert clean.columns == new.columns
+    assert len(kept & set(range(99))) <= 9 and len(kept - set(range(99))) >= 95
