@@ -53,7 +53,8 @@ def vocabulary(labelled: DataFrame) -> dict[str, int]:
     overall = (F.col("texts") + 1) / (sizes.texts + 2)
     error = F.sqrt(overall * (1 - overall) * (1 / toxic + 1 / ordinary))
     sure = F.abs(F.col("toxic") / toxic - (F.col("texts") - F.col("toxic")) / ordinary) / error
-    return {r.word: i + 1 for i, r in enumerate(words.where(sure >= SURE).select("word").orderBy("word").collect())}
+    told = words.where(sure >= SURE).select("word").toArrow()["word"].to_pylist()
+    return {word: i + 1 for i, word in enumerate(sorted(told))}
 
 
 def pair_counts(labelled: DataFrame, places: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -70,11 +71,11 @@ def pair_counts(labelled: DataFrame, places: dict[str, int]) -> tuple[np.ndarray
             yield pa.record_batch([pa.array(key), pa.array(n)], names=["pair", "n"])
 
     sums = labelled.select("toxic", "text").mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    rows = sums.toPandas().astype(np.int64)
+    rows = sums.toArrow()
     toxic, pair = np.divmod(rows["pair"].to_numpy(), size * size)
     pairs, at = np.unique(pair, return_inverse=True)
     counts = np.zeros((2, len(pairs)))
-    counts[toxic, at] = rows["n"]
+    counts[toxic, at] = rows["n"].to_numpy()
     return pairs, counts
 
 
