@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadscope.llm.storage import table, written
 
-MOST_TEXTS = 200_000  # labelled texts to learn from; the models and the words they know grow with them
+MOST_TEXTS = 20_000  # labelled texts to learn from; the models and the words they know grow with them
 SURE = 3.0  # standard errors
 THRESHOLD = 0.3
 RIDGE = 1e-3
