@@ -30,9 +30,11 @@ def format_percent(column: Column | str, digits: int = 1) -> Column:
     return F.concat(fixed, F.lit("%"))
 
 
-def location_label(regency: str = "regency", district: str = "district", village: str = "village") -> Column:
+def location_label(
+    regency: Column | str = "regency", district: Column | str = "district", village: Column | str = "village"
+) -> Column:
     """``regency - district - village`` with 0 for a missing part."""
-    parts = [F.coalesce(F.col(c), F.lit("0")) for c in (regency, district, village)]
+    parts = [F.coalesce(_c(c), F.lit("0")) for c in (regency, district, village)]
     return F.concat_ws(" - ", *parts)
 
 
