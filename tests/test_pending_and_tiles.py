@@ -13,7 +13,7 @@ from roadscope.operators.tiles import map_tiles, tiled_segments
 from roadscope.plans import pending, planning, requests
 from roadscope.sources.workbooks import read_inventory_workbooks
 
-from .conftest import duck_over, rows_of
+from .conftest import duck_over
 
 
 def test_every_pair_of_copies_is_found(spark):
