@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadscope.operators import breakdown, costs, facets, geo, summary
 from roadscope.operators.numbering import number_rows
-from roadscope.operators.selection import Selection, filter_segments
+from roadscope.operators.selection import Selection, filter_segments, snapshot_selection
 from roadscope.sources.inventory import typed_inventory
 
 from .conftest import rows_of
@@ -255,3 +255,12 @@ def test_exported_rows_read_back_as_inventory(spark, scratch):
     columns = ["segment_name", "pavement", "total_m", "severe_m", "start_lat", "remarks"]
     cells = lambda df: sorted(map(repr, df.select(*columns).collect()))
     assert cells(back) == cells(exported)
+
+
+def test_a_kept_selection_serves_several_outputs(inv):
+    kept = snapshot_selection(inv, Selection(regency="BETA"))
+    lengths = {r.row_id: (r.damaged_m, r.assessed_m) for r in breakdown.with_condition_totals(kept).collect()}
+    assert lengths == {5: (600, 800), 6: (50, 200), 7: (0, 0)}  # missing lengths count 0
+    assert summary.segment_count(kept).first().segment_count == 3
+    assert kept.is_cached
+    kept.unpersist()
