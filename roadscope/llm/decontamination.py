@@ -16,6 +16,7 @@ SEED_WORDS = 4
 MIN_SCORE = 0.5
 SEED_BLOCK = 1 << 20  # sequences looked for in one pass over the documents
 PART_BYTES = 1 << 20
+KEY_PASSAGES = 100_000  # passages joined through one key
 
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces: each of their characters is a word.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
@@ -148,6 +149,29 @@ def alignment_score(passage: str, item: str, least: float = 0.0) -> float:
     return best / len(own)
 
 
+def candidates(found: DataFrame, sequences: DataFrame, key_passages: int = KEY_PASSAGES) -> DataFrame:
+    """(passage_id, item_id) of every passage and test item that share a sequence, each joined through a rare one.
+
+    ``found`` has passage_id and seeds, ``sequences`` item_id and seed, of
+    ``SEED_BLOCK`` different seeds or so.  Of the sequences that a passage
+    shares with the same set of items only the one found in the fewest
+    passages is joined: a verbatim copy needs one, not one per word.  A
+    sequence that is the rarest for more than ``key_passages`` passages is
+    dealt into several join keys.  No pair is lost.
+    """
+    sequences = sequences.select("item_id", "seed").distinct()
+    hits = found.select("passage_id", F.explode("seeds").alias("seed"))
+    # Equal for sequences of the same items, without gathering the items.
+    own_items = F.struct(*[F.bit_xor(F.xxhash64("item_id", F.lit(i))).alias(f"x{i}") for i in range(2)]).alias("own_items")
+    seeds = sequences.groupBy("seed").agg(own_items).join(hits.groupBy("seed").agg(F.count(F.lit(1)).alias("passages")), "seed")
+    seeds = written(seeds, "decontamination-seeds")
+    rarest = hits.join(F.broadcast(seeds), "seed").groupBy("passage_id", "own_items").agg(F.min(F.struct("passages", "seed")).alias("rarest"))
+    keys = F.ceil(F.col("passages") / key_passages)
+    by_key = sequences.join(seeds, "seed").select("item_id", "seed", F.explode(F.sequence(F.lit(0).cast("bigint"), keys - 1)).alias("key"))
+    rarest = rarest.select("passage_id", "rarest.*").select("passage_id", "seed", F.pmod("passage_id", keys).alias("key"))
+    return rarest.join(by_key, ["seed", "key"]).select("passage_id", "item_id").distinct()
+
+
 def contaminated(
     docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -164,15 +188,14 @@ def contaminated(
     sequences = written(item_sequences(items), "decontamination-items")
     longest = sequences.groupBy("item_id").count().agg(F.max("count")).first()[0] or 0
     blocks = -(-sequences.count() // SEED_BLOCK)
-    found = docs.sparkSession.createDataFrame([], "id bigint, passage string, seeds array<bigint>")
+    pairs = docs.sparkSession.createDataFrame([], "id bigint, item_id bigint, passage string")
     for block in range(blocks):
-        own = sequences.where(F.pmod("seed", F.lit(blocks)) == block).select("seed").distinct().toPandas()["seed"].to_numpy()
-        found = found.union(passages(docs.where(F.col(id_col).isNotNull()), own, longest + SEED_WORDS, id_col, text_col))
-    found = written(found.withColumn("passage_id", F.monotonically_increasing_id()), "decontamination-passages")
-    hits = found.select("passage_id", F.explode("seeds").alias("seed"))
-    seeds = sequences.select("item_id", "seed").distinct()
-    pairs = hits.join(seeds, "seed").select("passage_id", "item_id").distinct()
-    pairs = pairs.join(found, "passage_id").join(items, "item_id").select("id", "item_id", "passage", "text")
+        own = sequences.where(F.pmod("seed", F.lit(blocks)) == block)
+        seeds = own.select("seed").distinct().toPandas()["seed"].to_numpy()
+        found = passages(docs.where(F.col(id_col).isNotNull()), seeds, longest + SEED_WORDS, id_col, text_col)
+        found = written(found.withColumn("passage_id", F.monotonically_increasing_id()), "decontamination-passages")
+        pairs = pairs.union(candidates(found, own).join(found, "passage_id").select("id", "item_id", "passage"))
+    pairs = pairs.join(items, "item_id").select("id", "item_id", "passage", "text")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

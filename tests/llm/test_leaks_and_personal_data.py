@@ -46,6 +46,32 @@ def test_edited_copies_are_found_beside_verbatim_ones(spark):
     assert found == {0: 0.625, 1: 1, 2: 1, 3: 1}
 
 
+def test_pairs_are_those_of_aligning_everything(spark):
+    # A phrase that every text shares, and copies with up to a third of their words changed.
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(500)]
+    items = [["one", "of", "the", "most", *rng.choices(words, k=rng.randrange(12, 40))] for _ in range(15)]
+    texts = []
+    for i in range(150):
+        copy = [w if rng.random() > i % 7 / 18 else "changed" for w in rng.choice(items)]
+        texts.append(" ".join([*rng.choices(words, k=rng.randrange(50)), "one of the most", *copy, *rng.choices(words, k=20)]))
+    benchmark = spark.createDataFrame([*enumerate(map(" ".join, items))], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in decontamination.contaminated(documents(spark, texts), benchmark).collect()}
+    every = {(d, i): slow_score(t.split(), item) for d, t in enumerate(texts) for i, item in enumerate(items)}
+    every = {pair: score for pair, score in every.items() if score >= 0.5}
+    assert found.items() <= every.items() and len(found) >= 0.95 * len(every) > 100
+
+
+def test_every_shared_sequence_makes_a_candidate(spark):
+    rng = random.Random(12)
+    often = lambda k: {min(int(rng.expovariate(0.2)), 40) for _ in range(k)}
+    items, texts = [often(5) for _ in range(12)], [often(6) for _ in range(300)]
+    found = spark.createDataFrame([(i, [*t]) for i, t in enumerate(texts)], "passage_id bigint, seeds array<bigint>")
+    sequences = spark.createDataFrame([(i, s) for i, own in enumerate(items) for s in own], "item_id bigint, seed bigint")
+    got = decontamination.candidates(found, sequences, key_passages=7).collect()
+    assert sorted(map(tuple, got)) == [(t, i) for t in range(300) for i in range(12) if texts[t] & items[i]]
+
+
 def test_items_in_scripts_without_spaces_are_found(spark):
     items = ["敏捷的棕色狐狸跳过了那只懒惰的狗，然后回家睡觉。", "แมวสีดำนอนอยู่บนเก้าอี้ในห้องครัว", "猫は台所の椅子の上で静かに眠っています"]
     docs = documents(spark, [f"前言{items[0].replace('，', '、')}结尾", f"ก่อน {items[1]}", f"Note: {items[2]}!", "今天的天气很好，我们去公园散步"])
