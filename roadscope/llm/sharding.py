@@ -41,7 +41,8 @@ def balanced_shards(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     Rows start in turn by id.  In each round every linked row learns, by a
     join, in which shard most rows of its link are, and wishes to go there; rows
     change places only in exchange (:func:`exchange_plan`), so the sizes stay
-    even in every round.  A shard whose rows all want to stay is closed; links
+    even in every round.  It ends when no exchange is left, or after ``rounds``
+    rounds, which only leaves more links cut.  A shard whose rows all want to stay is closed; links
     too large for it gather their other rows elsewhere.  Only the table of wishes, at most ``shards`` x (``shards`` + 1)
     rows, reaches the driver.
     """
@@ -56,8 +57,8 @@ def balanced_shards(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
         linked = held.groupBy("link").agg(F.sum("n").alias("linked")).where("linked > 1")
         wish = F.when(F.col("shard").isin(*closed), F.col("shard")).when(F.col("linked").isNull(), -1).otherwise(F.col("best"))
         wishing = now.join(linked.join(best, "link", "left"), "link", "left")
-        # Small links come first: they need the least room to be whole.
-        turn = F.struct(F.coalesce("linked", F.lit(0)).alias("linked"), "link").alias("turn")
+        # Small links come first: they need the least room to be whole.  The id spreads a popular link over many tasks.
+        turn = F.struct(F.coalesce("linked", F.lit(0)).alias("linked"), "link", "id").alias("turn")
         wishing = written(wishing.select(*now.columns, wish.cast("int").alias("wish"), turn), "shards")
         counts = {(r.shard, r.wish): r.n for r in wishing.groupBy("shard", "wish").agg(F.count(F.lit(1)).alias("n")).collect()}
         plan = exchange_plan(counts, shards)

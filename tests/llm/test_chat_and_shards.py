@@ -53,6 +53,13 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sharding.sharded(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_shards_do_not_depend_on_the_order_of_rows(spark):
+    docs = documents(spark, [f"text {i}" for i in range(60)] + [f"copy {i // 4}" for i in range(80)] + ["hot"] * 90)
+    first, second = (sorted(map(tuple, sharding.sharded(d).select("doc_id", "shard", "slot").collect()))
+                     for d in (docs, docs.repartition(5, "text")))
+    assert first == second
+
+
 def test_exchanges_keep_every_size():
     rng = random.Random(3)
     wishes = {(a, b): rng.randrange(50) for a in range(5) for b in range(-1, 5)}
