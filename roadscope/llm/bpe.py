@@ -138,10 +138,12 @@ def encoded(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_c
 def decoded(tokens: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> DataFrame:
     """``tokens`` with the column ``text`` that its ids stand for, special tokens included.
 
+    A column ``text`` that ``tokens`` already has is replaced.
     Bytes that are no valid UTF-8 become U+FFFD; null ids give a null text; an
     id outside the vocabulary is an error.
     """
     vocabulary, _, special = byte_vocabulary(tokenizer_path)
+    tokens = tokens.drop("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(vocabulary, special)

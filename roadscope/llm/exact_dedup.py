@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadscope.llm.storage import table, written
+from roadscope.llm.storage import one_row_each, table, written
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -57,9 +57,17 @@ def duplicate_groups(
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns kept."""
-    kept = duplicate_groups(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_kept_id")).distinct()
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept_id")), "left_semi")
+    """``docs`` with one row of each group of equal texts, all columns kept.
+
+    Ids may repeat: a row is known by its id and its text.
+    """
+    own = [f"c{i}" for i in range(len(docs.columns))]  # names that no added column has
+    rows, id_col, text_col = docs.toDF(*own), own[docs.columns.index(id_col)], own[docs.columns.index(text_col)]
+    kept = duplicate_groups(rows, id_col, text_col).where("kept").groupBy("keep_id", "text_sha256")
+    kept = written(kept.agg(F.count(F.lit(1)).alias("copies")), "exact-dedup")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    same = F.col(id_col).eqNullSafe(F.col("keep_id")) & (F.sha2(F.translate(text, WHITE_SPACE, ""), 256) == F.col("text_sha256"))
+    return one_row_each(rows, kept, same, F.char_length(text)).toDF(*docs.columns)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

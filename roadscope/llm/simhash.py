@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadscope.llm.components import components
-from roadscope.llm.storage import table, written
+from roadscope.llm.storage import one_row_each, table, written
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
-TILE = 1 << 15  # fingerprints in a tile, on average at most
+TILE = 1 << 18  # fingerprints in a tile, on average at most; each tile is sent once per tile it is compared with
 BLOCK = 1 << 20  # pairs compared in one numpy call
 
 
@@ -38,15 +38,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(id, fingerprint) of every document; the fingerprint is a signed long."""
+    """(id, text_hash, fingerprint) of every document; the fingerprint is a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(1)), np.uint64, batch.num_rows)
-            yield pa.record_batch([batch.column(0), pa.array(prints.view(np.int64))], names=["id", "fingerprint"])
+            prints = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(2)), np.uint64, batch.num_rows)
+            yield pa.record_batch([*batch.columns[:2], pa.array(prints.view(np.int64))], names=["id", "text_hash", "fingerprint"])
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "id bigint, fingerprint bigint")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, "id bigint, text_hash bigint, fingerprint bigint")
 
 
 def _runs(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,15 +105,15 @@ def tile_links(left: np.ndarray, right: np.ndarray, max_bits: int) -> tuple[np.n
 
 
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS, tile: int = TILE) -> DataFrame:
-    """Links (a, b) between ids that connect all fingerprints at most ``max_bits`` apart.
+    """Links (a, b) between fingerprints that connect all those at most ``max_bits`` apart.
 
-    ``prints`` holds distinct fingerprints with one id each.  They are dealt
+    ``prints`` holds distinct fingerprints.  They are dealt
     into tiles by the number of bits set in either half; a pair of tiles is
     compared only if those counts are within the radius together, since each
     differing bit changes them by one at most.  The comparison itself is exact.
     """
     halves = prints.select(
-        "id", "fingerprint",
+        "fingerprint",
         F.bit_count(F.shiftrightunsigned("fingerprint", 32)).alias("high"),
         F.bit_count(F.col("fingerprint").bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"),
     )
@@ -124,7 +124,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, tile: int = TILE) ->
         halves.join(F.broadcast(parts), ["high", "low"])
         .withColumn("part", F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int"))
         .groupBy("high", "low", "part")
-        .agg(F.collect_list(F.struct("id", "fingerprint")).alias("rows"))
+        .agg(F.collect_list("fingerprint").alias("rows"))
     )
     tiles = written(tiles, "simhash-tiles")
     steps = [
@@ -143,18 +143,24 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, tile: int = TILE) ->
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                ids, prints = [], []
-                for side in (0, 1):
-                    rows = batch.column(side)[i].values
-                    ids.append(rows.field("id").to_numpy())
-                    prints.append(rows.field("fingerprint").to_numpy().view(np.uint64))
-                a, b = tile_links(*prints, max_bits)
-                ids = np.concatenate(ids)
-                yield pa.record_batch([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
+                sides = [batch.column(side)[i].values.to_numpy() for side in (0, 1)]
+                a, b = tile_links(*[side.view(np.uint64) for side in sides], max_bits)
+                both = np.concatenate(sides)
+                yield pa.record_batch([pa.array(both[a]), pa.array(both[b])], names=["a", "b"])
 
     return pairs.mapInArrow(compare, "a bigint, b bigint")
 
 
+def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Add component_id, the smallest id reachable over links of ``max_bits`` bits, to ``prints`` (id, fingerprint, ...)."""
+    distinct = written(prints.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("id")), "simhash")
+    groups = components(near_links(distinct.select("fingerprint"), max_bits))
+    found = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left")
+    found = written(found.select("fingerprint", "id", F.coalesce("component", "fingerprint").alias("component")), "simhash")
+    smallest = found.groupBy("component").agg(F.min("id").alias("component_id"))
+    return prints.join(found.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint", "left")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -172,12 +178,7 @@ def near_duplicate_groups(
     component_id; other columns are ignored.
     """
     prints = written(fingerprints(docs, id_col, text_col, shingle_words), "simhash")
-    distinct = written(prints.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("id")), "simhash")
-    groups = components(near_links(distinct, max_bits))
-    by_print = distinct.join(groups, F.col("id") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id")
-    )
-    return prints.join(by_print, "fingerprint", "left").select(
+    return linked_fingerprints(prints, max_bits).select(
         F.col("id").alias(id_col),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
@@ -185,10 +186,18 @@ def near_duplicate_groups(
 
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the smallest id of each near-duplicate group, all columns kept; rows without an id stay."""
-    groups = near_duplicate_groups(docs, id_col, text_col)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped_id"))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped_id"), "left_anti")
+    """``docs`` with one row of the smallest id of each near-duplicate group, all columns kept; rows without an id stay.
+
+    Ids may repeat: a row is known by its id and its text.
+    """
+    own = [f"c{i}" for i in range(len(docs.columns))]  # names that no added column has
+    rows, id_col, text_col = docs.toDF(*own), own[docs.columns.index(id_col)], own[docs.columns.index(text_col)]
+    groups = linked_fingerprints(written(fingerprints(rows, id_col, text_col), "simhash"))
+    first = groups.where("id = component_id").groupBy("id", "component_id", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    kept = first.groupBy("id").agg(F.min(F.struct("text_hash", "copies")).alias("kept")).select("id", "kept.*")
+    same = (F.col(id_col) == F.col("id")) & (F.xxhash64(text_col) == F.col("text_hash"))
+    chosen = one_row_each(rows, written(kept, "simhash"), same, F.char_length(text_col))
+    return chosen.union(rows.where(F.col(id_col).isNull())).toDF(*docs.columns)
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,6 +76,21 @@ def near_texts():
     return texts
 
 
+def test_repeated_ids_lose_no_text_and_keep_no_copy(spark):
+    base = [f"word{i}" for i in range(300)]
+    near, other = " ".join([*base, "end"]), " ".join(f"other{i}" for i in range(50))
+    rows = [(1, " ".join(base)), (2, near), (2, other), (2, other), (3, other), (1, " ".join(base)), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame([(i, t, 7, "x") for i, t in rows], "doc_id bigint, text string, copies int, keep_id string")
+    left = exact_dedup.without_copies(docs)
+    key = lambda r: (r[0] or 0, r[1])
+    assert left.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=key) == sorted({*rows} - {(3, other)}, key=key)
+    left = simhash.one_per_group(docs.where("doc_id is not null"))
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == [(1, " ".join(base)), (2, other)]
+    assert simhash.one_per_group(docs).where("doc_id is null").count() == 2
+
+
 def test_near_duplicates_match_brute_force(spark):
     texts = near_texts()
     prints = [slow_fingerprint(t) for t in texts]
@@ -91,10 +106,10 @@ def test_tiles_connect_what_all_pairs_connect(spark):
     rng = np.random.default_rng(1)
     base = rng.integers(0, 1 << 63, 12, dtype=np.uint64)
     prints = np.unique(np.concatenate([base[:, None] ^ (np.uint64(1) << rng.integers(0, 64, (12, 9), dtype=np.uint64)), base[:, None]], axis=1))
-    rows = spark.createDataFrame([(i, int(p.view(np.int64))) for i, p in enumerate(prints)], "id bigint, fingerprint bigint")
-    links = simhash.near_links(rows, max_bits=2, tile=5)
+    prints = np.sort(prints.view(np.int64)).tolist()
+    links = simhash.near_links(spark.createDataFrame([(p,) for p in prints], "fingerprint bigint"), max_bits=2, tile=5)
     found = {r.node: r.component for r in components(links).collect()}
-    assert [found.get(i, i) for i in range(len(prints))] == slow_components([int(p) for p in prints], 2)
+    assert [found.get(p, p) for p in prints] == [prints[i] for i in slow_components([p % 2**64 for p in prints], 2)]
 
 
 def test_large_tiles_skip_no_near_pair():
