@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadscope.functions.numbers import exact_mean, exact_sum, merged_sum, percent_of, sum0, zero_if_null
+from roadscope.functions.numbers import as_length, exact_mean, exact_sum, merged_sum, percent_of, sum0, zero_if_null
 from roadscope.operators.breakdown import share_of_total, unpivot_conditions
 from roadscope.operators.costs import DEFAULT_PRICES, damage_sums, price_damage
 from roadscope.operators.geo import mappable_segments
@@ -116,13 +116,15 @@ def drilldown_cube(inventory: DataFrame) -> DataFrame:
     """The drill-down chart's group sums for every reachable menu path.
 
     Path nothing-chosen groups by regency, a regency path by district, a
-    (regency, district) path by village and a full path by segment name, all
-    in one grouping-sets pass.  Rows whose level value is NULL drop out.
+    (regency, district) path by village and a full path by segment name.  Rows
+    are added up per segment name once; only those sums enter the
+    grouping sets.  Rows whose level value is NULL drop out.
     """
     path = ["regency", "district", "village", "segment_name"]
     sets = [path[: i + 1] for i in range(len(path))]
-    grouped = inventory.groupingSets(sets, *[F.col(c) for c in path]).agg(
-        *[sum0(c).alias(c) for c in CONDITION_COLUMNS],
+    named = inventory.groupBy(*path).agg(*[exact_sum(c).alias(c) for c in CONDITION_COLUMNS])
+    grouped = named.groupingSets(sets, *[F.col(c) for c in path]).agg(
+        *[F.coalesce(as_length(merged_sum(c)), F.lit(0.0)).alias(c) for c in CONDITION_COLUMNS],
         *[F.grouping(c).alias(f"_g_{c}") for c in path],
     )
     depth = sum(1 - F.col(f"_g_{c}") for c in path)  # number of grouped columns, 1..4
