@@ -65,6 +65,12 @@ def test_decoding_any_ids(spark, path):
     assert got == [*(library.decode(x, skip_special_tokens=False) for x in ids), "", None]
 
 
+def test_decoding_replaces_a_text_column(spark, path):
+    rows = spark.createDataFrame([("before", [64, 65], 1)], "text string, ids array<int>, n int")
+    got = bpe.decoded(rows, path)
+    assert got.columns == ["ids", "n", "text"] and got.first().text == Tokenizer.from_file(path).decode([64, 65])
+
+
 def test_empty_tables(spark, path):
     empty = spark.createDataFrame([], SCHEMA)
     assert token_counts.token_counts(empty, path).count() == 0
