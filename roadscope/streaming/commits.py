@@ -43,9 +43,13 @@ def attempt_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
 
 
-def read_committed(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Union of every finished batch under ``root`` (empty when none)."""
-    folders = committed_batches(spark, root)
+def _batch_of(folder: str) -> int:
+    return int(re.search(r"/batch=(\d+)/", folder)[1])
+
+
+def read_committed(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """Union of every finished batch under ``root``, or of those before batch ``before`` (empty when none)."""
+    folders = [f for f in committed_batches(spark, root) if before is None or _batch_of(f) < before]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
@@ -53,5 +57,5 @@ def read_committed(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 def newest_committed(spark: SparkSession, root: str, before: int | None = None) -> str | None:
     """The finished folder of the latest batch, or of the latest one before batch ``before``."""
-    folders = {int(re.search(r"/batch=(\d+)/", f)[1]): f for f in committed_batches(spark, root)}
+    folders = {_batch_of(f): f for f in committed_batches(spark, root)}
     return max(((b, f) for b, f in folders.items() if before is None or b < before), default=(None, None))[1]

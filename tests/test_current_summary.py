@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 from roadscope.schema import REQUIRED_HEADERS
-from roadscope.streaming.current_summary import current_summary, start_current_summary
+from roadscope.streaming.current_summary import PARTS, SEGMENT_KEY, SHARES_DDL, current_summary, signed_shares, start_current_summary
 
 LISTING = "file_name string, modified_at timestamp, headers array<string>"
 ROWS = "row_id bigint, file_name string, sheet_row int, regency string, district string, village string, segment_name string, good_m string"
@@ -44,3 +44,15 @@ def test_newer_workbooks_take_back_the_share_of_older_ones(spark, scratch):
         last = max(int(name) for name in os.listdir(f"{scratch}/ck/commits") if name.isdigit())
         os.remove(f"{scratch}/ck/commits/{last}")
         os.remove(f"{scratch}/ck/commits/.{last}.crc")
+
+
+def test_shares_of_a_batch_are_compared_in_one_table(spark):
+    def share(segment, modified, sign=None):
+        # Made-up share: one landed row whose lengths are all 0.
+        row = dict.fromkeys(SEGMENT_KEY) | dict.fromkeys(PARTS) | {"segment_name": segment, "modified": modified, "file_name": f"f{modified}", "landed_rows": 1}
+        return row | {"sign": sign}
+
+    arrived = spark.createDataFrame([share("a", 5), share("a", 3), share("b", 1)], SHARES_DDL).drop("sign")
+    known = spark.createDataFrame([share("a", 4, 1), share("a", 2, 1), share("b", 9, 1), share("c", 1, 1)], SHARES_DDL)
+    got = {(r.segment_name, r.modified): (r.sign, r.landed_rows) for r in signed_shares(arrived, known).collect()}
+    assert got == {("a", 5): (1, 1), ("a", 3): (0, 1), ("a", 4): (-1, 0), ("b", 1): (0, 1)}
