@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadscope.operators.numbering import number_rows
 from roadscope.schema import LANDED_COLUMNS
-from roadscope.sources.workbooks import read_inventory_workbooks, write_workbook_parts
+from roadscope.sources.workbooks import read_inventory_workbooks, sheet_columns, write_workbook_parts
 from roadscope.sources.xlsx import read_first_sheet, write_workbook
 
 from .conftest import rows_of
@@ -118,3 +118,13 @@ def test_empty_folder_fails(spark, scratch):
         f.write(write_workbook([("Sheet1", [["KABUPATEN"]])]))
     with pytest.raises(NoInventoryRows):
         read_inventory_workbooks(spark, f"{scratch}/empty", f"{scratch}/staging2")
+
+
+def test_sheet_columns_pick_cells_by_their_place_in_each_layout(spark):
+    # Made-up workbooks: the second repeats a header and has a column without one.
+    layouts = {"a": ["X", "Y"], "b": ["Y", "Y", None], "c": []}
+    cells = {f: [(h, f"{f}{i}") for i, h in enumerate(headers)] for f, headers in layouts.items()}
+    records = spark.createDataFrame(list(cells.items()), "file_name string, cells array<struct<header:string,cell:string>>")
+    headers, sheet = sheet_columns(records)
+    assert headers == ["X", "Y", "Y", None]
+    assert sorted(tuple(r) for r in sheet.collect()) == [("a", "a0", "a1", None, None), ("b", None, "b0", "b1", "b2"), ("c", None, None, None, None)]
