@@ -132,24 +132,42 @@ def accepted_workbooks(workbook_files: DataFrame, *columns: str) -> DataFrame:
     return workbook_files.where(F.size(missing_headers(F.col("headers"))) == 0).select("file_name", *columns)
 
 
-def split_by_headers(segment_rows: DataFrame, workbook_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, quarantined rows) of delivered rows.
+def rows_of_batch(workbooks: DataFrame, segment_rows: DataFrame, *columns: str) -> DataFrame:
+    """The delivered rows of a batch of ``workbooks``, with further ``columns`` of these.
+
+    The batch's names are broadcast, so the delivered rows are read but not
+    shuffled, however many batches there are.
+    """
+    return segment_rows.join(F.broadcast(workbooks.select("file_name", *columns)), "file_name")
+
+
+def refused_workbooks(delivered: DataFrame, workbook_files: DataFrame) -> DataFrame:
+    """Workbooks in ``delivered`` that are not listed or lack required headers, once each.
 
-    Quarantined rows belong to rejected or unlisted workbooks and carry a
-    ``quarantine_reason`` naming the missing headers.  Both come from one left
-    join of rows to the (small, per-workbook) header results.
+    ``delivered`` has their ``file_name``, any number of times.  The
+    ``quarantine_reason`` names the missing headers.
     """
     header_results = workbook_files.select(
         "file_name", missing_headers(F.col("headers")).alias("missing_headers"), F.lit(True).alias("listed")
     )
-    joined = segment_rows.join(header_results, "file_name", "left")
-    ok = F.coalesce(F.col("listed"), F.lit(False)) & (F.size("missing_headers") == 0)
-    accepted = joined.where(ok).select(*segment_rows.columns)
-    reason = F.when(F.col("listed").isNull(), F.lit("unlisted workbook")).otherwise(
-        F.concat(F.lit("missing headers: "), F.array_join("missing_headers", ", "))
+    reason = F.when(F.col("listed").isNull(), F.lit("unlisted workbook")).when(
+        F.size("missing_headers") > 0, F.concat(F.lit("missing headers: "), F.array_join("missing_headers", ", "))
     )
-    quarantined = joined.where(~ok).select(*segment_rows.columns, reason.alias("quarantine_reason"))
-    return accepted, quarantined
+    checked = delivered.select("file_name").distinct().join(header_results, "file_name", "left")
+    return checked.select("file_name", reason.alias("quarantine_reason")).where(F.col("quarantine_reason").isNotNull())
+
+
+def split_by_workbook(segment_rows: DataFrame, refused: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, quarantined rows) of delivered rows.
+
+    ``refused`` is the result of :func:`refused_workbooks`.  Store it before:
+    few workbooks are refused, and Spark only broadcasts a table that it knows
+    to be small, else it shuffles every row.
+    """
+    named = refused.withColumnRenamed("file_name", "refused_name")
+    same = F.col("file_name").eqNullSafe(F.col("refused_name"))
+    quarantined = segment_rows.join(named, same).select(*segment_rows.columns, "quarantine_reason")
+    return segment_rows.join(named, same, "left_anti"), quarantined
 
 
 def land_segment_rows(
@@ -168,7 +186,8 @@ def land_segment_rows(
     and reading back cuts the lineage, so later queries and executor losses do
     not re-run the load.
     """
-    accepted, quarantined = split_by_headers(segment_rows, workbook_files)
+    refused = refused_workbooks(segment_rows, workbook_files)
+    accepted, quarantined = split_by_workbook(segment_rows, refused)
     quarantined.write.parquet(quarantine_path)
     typed_inventory(accepted).select(*LANDED_COLUMNS).write.parquet(landed_path)
     landed = spark.read.parquet(landed_path)

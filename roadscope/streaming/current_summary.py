@@ -27,7 +27,7 @@ from roadscope.operators.names import name_key, rare_spellings, respelt
 from roadscope.operators.summary import as_lengths, filled_area, total_row
 from roadscope.schema import AREA_COLUMNS, CONDITION_COLUMNS
 from roadscope.session import saved
-from roadscope.sources.inventory import accepted_workbooks, typed_inventory
+from roadscope.sources.inventory import accepted_workbooks, rows_of_batch, typed_inventory
 from roadscope.streaming.commits import attempt_folder, newest_committed, read_committed
 
 # Each length has an exact part and one for values too large for it, as in exact sums.
@@ -100,7 +100,7 @@ def start_current_summary(
     def add_changes(batch: DataFrame, batch_id: int) -> None:
         # Read on every attempt, also after a crash: reading it commits the stream's state.
         listed = batch.persist()
-        rows = keyed_rows(listed.join(segment_rows, "file_name")).withColumn("landed_rows", F.lit(1).cast("bigint"))
+        rows = keyed_rows(rows_of_batch(listed, segment_rows, "modified_at")).withColumn("landed_rows", F.lit(1).cast("bigint"))
         arrived = summed(rows, *SEGMENT_KEY, "modified", "file_name", *AREA_COLUMNS)
         known = read_committed(spark, shares_root, SHARES_DDL, batch_id).where("sign = 1 AND unnamed_in IS NULL")
         shares = saved(signed_shares(arrived, known), attempt_folder(shares_root, batch_id))

@@ -14,11 +14,12 @@ each batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from roadscope.schema import LANDED_COLUMNS
-from roadscope.sources.inventory import split_by_headers, typed_inventory
+from roadscope.sources.inventory import refused_workbooks, rows_of_batch, split_by_workbook, typed_inventory
 from roadscope.streaming.commits import attempt_folder, read_committed
 
 
@@ -44,8 +45,7 @@ def start_inventory_refresh(
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         # Read on every attempt, also after a crash between output and commit: reading it commits the stream's state.
         arrived = batch.select("file_name", "headers").persist()
-        rows = segment_rows.join(arrived.select("file_name"), "file_name", "left_semi")
-        accepted, quarantined = split_by_headers(rows, arrived)
+        accepted, quarantined = split_by_workbook(rows_of_batch(arrived, segment_rows), F.broadcast(refused_workbooks(arrived, arrived)))
         quarantined.write.parquet(attempt_folder(quarantine_root, batch_id))
         # The landed rows are written last: their commit marks the batch as done.
         typed_inventory(accepted).select(*LANDED_COLUMNS).write.parquet(attempt_folder(landed_root, batch_id))
