@@ -53,3 +53,14 @@ def test_rows_of_arrived_workbooks_are_not_shuffled(spark, broadcasts_up_to):
         arrived = rows_of_batch(listed.where("size(headers) = 1"), rows)
         assert "Exchange hashpartitioning" not in _plan(arrived)
         assert arrived.count() == 4 * 3
+
+
+def test_accepted_rows_are_not_shuffled_when_few_workbooks_are_refused(spark, scratch, broadcasts_up_to):
+    listed, rows = (saved(t, f"{scratch}/{n}") for n, t in zip(("listed", "rows"), _deliveries(spark)))
+    with broadcasts_up_to("20k"):
+        refused = saved(refused_workbooks(rows, listed).coalesce(1), f"{scratch}/refused")
+        accepted, quarantined = split_by_workbook(rows, refused)
+        assert "Exchange hashpartitioning" not in _plan(accepted) + _plan(quarantined)
+        assert accepted.count() == 1996 * 3
+        reasons = {r.quarantine_reason[:15]: r["count"] for r in quarantined.groupBy("quarantine_reason").count().collect()}
+        assert reasons == {"unlisted workbo": 6, "missing headers": 12}
