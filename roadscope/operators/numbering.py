@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadscope.session import fresh_output_folder, saved
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's index in a partition in its low 33 bits
 
 
@@ -12,12 +14,13 @@ def _in_slices(df: DataFrame, order_col: str, keys: list[str], num_partitions: i
     """Rows range-partitioned and sorted on ``(*keys, order_col)``, with ``_part`` and ``_pos``, their place in it.
 
     One key holding a third of the table still spreads over many tasks.  The
-    rows are checkpointed to the session's checkpoint folder, so their places
-    stay fixed however often the plan is read and whichever executor is lost.
+    rows are stored as Parquet in the shared folder, so their places stay fixed
+    however often the plan is read and whichever executor is lost.  A
+    checkpoint would do the same with uncompressed rows, several times as large.
     """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *keys, order_col).sortWithinPartitions(*keys, order_col)
-    tagged = ranged.withColumn("_tag", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = saved(ranged.withColumn("_tag", F.monotonically_increasing_id()), fresh_output_folder(df.sparkSession, "slices"))
     return tagged.withColumns(
         {
             "_part": F.shiftright(F.col("_tag"), _LOCAL_BITS),
@@ -37,6 +40,7 @@ def number_rows(
 
     Rows lie in sorted slices; a small table of per-(slice, key) counts gives
     each slice its offset.  ``order_col`` must be unique within a partition key.
+    The result reads the stored slices, so it need not be stored again.
     """
     keys = list(partition_cols)
     tagged = _in_slices(df, order_col, keys, num_partitions)
@@ -45,7 +49,7 @@ def number_rows(
     )
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    joined = tagged.join(offsets, ["_part", *keys], "inner")
+    joined = tagged.join(offsets if keys else F.broadcast(offsets), ["_part", *keys], "inner")
     row_no = F.col("_offset") + (F.col("_pos") - F.col("_first")) + F.lit(1)
     return joined.withColumn(out_col, row_no.cast("bigint")).drop("_part", "_pos", "_first", "_offset")
 

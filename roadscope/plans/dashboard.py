@@ -146,7 +146,6 @@ def raw_data_tab(
 ) -> DataFrame:
     """Selected rows numbered in file order, also written as the raw-data workbook(s)."""
     rows = raw_rows(filter_segments(inventory(spark, folder), selection))
-    rows = saved(rows, fresh_output_folder(spark, "raw_rows"))
     export_raw(rows, out_dir or fresh_output_folder(spark, "raw_data_tab"))
     return rows
 

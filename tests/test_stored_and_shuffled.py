@@ -64,3 +64,11 @@ def test_accepted_rows_are_not_shuffled_when_few_workbooks_are_refused(spark, sc
         assert accepted.count() == 1996 * 3
         reasons = {r.quarantine_reason[:15]: r["count"] for r in quarantined.groupBy("quarantine_reason").count().collect()}
         assert reasons == {"unlisted workbo": 6, "missing headers": 12}
+
+
+def test_selected_rows_are_stored_once(spark, data_root, scratch):
+    before = _bytes_below(shared_folder(spark).removeprefix("file:"))
+    rows = dashboard.raw_data_tab(spark, f"{data_root}/sf0.01", out_dir=f"{scratch}/workbooks")
+    stored = _bytes_below(shared_folder(spark).removeprefix("file:")) - before
+    saved(rows, f"{scratch}/copy")
+    assert stored < 1.5 * _bytes_below(f"{scratch}/copy")
