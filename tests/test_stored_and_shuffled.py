@@ -72,3 +72,10 @@ def test_selected_rows_are_stored_once(spark, data_root, scratch):
     stored = _bytes_below(shared_folder(spark).removeprefix("file:")) - before
     saved(rows, f"{scratch}/copy")
     assert stored < 1.5 * _bytes_below(f"{scratch}/copy")
+
+
+def test_geojson_layers_are_compressed(spark, data_root, scratch):
+    features = province.map_features_by_regency(spark, f"{data_root}/sf0.01", out_dir=scratch)
+    lines = spark.read.text(f"{scratch}/geojson")
+    assert lines.count() == features.count()
+    assert _bytes_below(f"{scratch}/geojson") < 0.5 * lines.agg(F.sum(F.octet_length("value"))).first()[0]
