@@ -53,10 +53,11 @@ def start_request_answers(
     answers_root = f"{output}/answers"
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
-        logged = req.logged_requests(batch)
-        matched = req.join_on_selection(logged, cells, "left")
+        logged = req.logged_requests(batch).persist()
+        matched = req.join_on_selection(logged, req.cells_asked_for(logged, cells), "left")
         answers = figures_from_states(matched, keep=("request_id",)).select("request_id", *FIGURE_COLUMNS)
         answers.write.parquet(attempt_folder(answers_root, batch_id))
+        logged.unpersist()
 
     reader = spark.readStream.schema(log_schema)
     if max_files_per_trigger:

@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from roadscope.operators import requests
 from roadscope.plans import dashboard, province
 from roadscope.schema import REQUIRED_HEADERS
 from roadscope.session import saved, shared_folder
@@ -66,6 +67,17 @@ def test_accepted_rows_are_not_shuffled_when_few_workbooks_are_refused(spark, sc
         assert reasons == {"unlisted workbo": 6, "missing headers": 12}
 
 
+def test_only_cells_that_requests_select_are_shuffled(spark, scratch, broadcasts_up_to):
+    log = "request_id bigint, regency string, district string, village string, pavement string"
+    asked = requests.logged_requests(spark.createDataFrame([(1, "A", None, None, None), (2, "A", "Semua", None, None), (3, "Z", None, None, None)], log))
+    held = "_mask int, _k_regency string, _k_district string, _k_village string, _k_pavement string, segment_count int"
+    cells = spark.createDataFrame([(8, "A", None, None, None, 5), (8, "B", None, None, None, 6), (0, None, None, None, None, 11)], held)
+    with broadcasts_up_to("-1"):
+        found = requests.cells_asked_for(asked, cells)
+        assert "SortMergeJoin" not in _plan(found)
+        assert [(c._k_regency, c.segment_count) for c in found.collect()] == [("A", 5)]
+
+
 def test_selected_rows_are_stored_once(spark, data_root, scratch):
     before = _bytes_below(shared_folder(spark).removeprefix("file:"))
     rows = dashboard.raw_data_tab(spark, f"{data_root}/sf0.01", out_dir=f"{scratch}/workbooks")
