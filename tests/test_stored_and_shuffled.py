@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import contextlib
 import glob
+import itertools
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadscope.operators import requests
+from roadscope.operators.numbering import numbered_slices
 from roadscope.plans import dashboard, province
 from roadscope.schema import REQUIRED_HEADERS
 from roadscope.session import saved, shared_folder
 from roadscope.sources.inventory import refused_workbooks, rows_of_batch, split_by_workbook
+from roadscope.sources.xlsx import read_first_sheet
 
 
 def _bytes_below(folder: str) -> int:
@@ -91,3 +94,21 @@ def test_geojson_layers_are_compressed(spark, data_root, scratch):
     lines = spark.read.text(f"{scratch}/geojson")
     assert lines.count() == features.count()
     assert _bytes_below(f"{scratch}/geojson") < 0.5 * lines.agg(F.sum(F.octet_length("value"))).first()[0]
+
+
+@pytest.mark.parametrize("ids", [range(0, 5000, 5), [7, 7, 7, 7, 7, 1, 9, 9], []])
+def test_numbered_slices_are_sorted_and_shuffle_whole_rows_once(spark, ids):
+    rows = spark.createDataFrame([(i, f"text {i}") for i in ids], "row_id bigint, text string").repartition(3)
+    numbered = numbered_slices(rows, "row_id", 4, 300)
+    assert _plan(numbered).count("Exchange") == 2  # the made-up rows' own and the one into slices
+    got = numbered.withColumn("part", F.spark_partition_id()).collect()
+    assert [r.row_no for r in got] == list(range(1, len(ids) + 1))
+    assert [r.row_id for r in got] == sorted(ids)
+    assert len(ids) < 1000 or len({r.part for r in got}) == 4
+
+
+def test_raw_workbooks_hold_the_stored_rows_in_order(spark, data_root, scratch):
+    rows = dashboard.raw_data_tab(spark, f"{data_root}/sf0.001", out_dir=f"{scratch}/workbooks")
+    books = sorted(glob.glob(f"{scratch}/workbooks/*.xlsx"))
+    ids = [cells[0] for b in books for _, cells in itertools.islice(read_first_sheet(open(b, "rb").read()), 1, None)]
+    assert ids == [str(r.row_id) for r in rows.orderBy("row_no").collect()]
