@@ -81,6 +81,18 @@ def test_only_cells_that_requests_select_are_shuffled(spark, scratch, broadcasts
         assert [(c._k_regency, c.segment_count) for c in found.collect()] == [("A", 5)]
 
 
+def test_answers_shared_by_many_requests_store_small(spark, scratch):
+    """2,500 made-up requests for everything, answered over 400 made-up villages."""
+    nothing = [F.lit(None).cast("string").alias(c) for c in ("regency", "district", "village", "pavement")]
+    log = spark.range(2500).select((F.col("id") * 7919).alias("request_id"), *nothing)
+    area = [F.lit("A").alias("regency"), F.lit("B").alias("district"), F.sha2(F.col("id").cast("string"), 256).alias("village")]
+    lengths = [(F.col("id") * i / 2).alias(c) for i, c in enumerate(("good_m", "light_m", "moderate_m", "severe_m"))]
+    inventory = spark.range(400).select(*area, F.lit("ASPAL").alias("pavement"), *lengths)
+    answers = saved(requests.village_summary_for_requests(log, inventory), f"{scratch}/answers")
+    assert answers.count() == answers.select("request_id", "village").distinct().count() == 2500 * 401
+    assert _bytes_below(f"{scratch}/answers") < 0.65 * answers.count()
+
+
 def test_selected_rows_are_stored_once(spark, data_root, scratch):
     before = _bytes_below(shared_folder(spark).removeprefix("file:"))
     rows = dashboard.raw_data_tab(spark, f"{data_root}/sf0.01", out_dir=f"{scratch}/workbooks")
